@@ -28,3 +28,17 @@ def format_iso_time(ts: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since the epoch as a double, microseconds kept."""
     return F.unix_micros(ts) / F.lit(1_000_000.0)
+
+
+def ts_literal(value) -> Column:
+    """A timestamp literal read in the session zone (UTC), from a datetime or ISO string.
+
+    Aware datetimes are converted to UTC first; naive ones are taken as UTC.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp")

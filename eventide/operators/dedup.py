@@ -47,9 +47,20 @@ def raw_records(df: DataFrame) -> DataFrame:
     """Raw rows sharing (source_id, event_timestamp) are deliveries of one record.
 
     Keeps the delivery with the earliest ``_ingested_at``, then the smallest
-    ``_source_path``. Old records are never dropped for their age, so this is a
+    ``_source_path``, then the most complete one. Old records are never dropped for their age, so this is a
     plain aggregate, not a watermarked streaming dedup.
     """
     if "_ingested_at" in df.columns and "_source_path" in df.columns:
-        return earliest_per_key(df, RAW_KEY, ["_ingested_at", "_source_path"]).select(*df.columns)
+        return earliest_per_key(df, RAW_KEY, ["_ingested_at", "_source_path", _missing_fields(df)]).select(*df.columns)
     return df.dropDuplicates(list(RAW_KEY))
+
+
+def business_columns(df: DataFrame) -> list[str]:
+    """Columns of a raw table other than its key and audit columns."""
+    return [c for c in df.columns if c not in RAW_KEY and not c.startswith("_")]
+
+
+def _missing_fields(df: DataFrame) -> Column:
+    # Among deliveries with equal audit values, prefer the most complete one.
+    cols = business_columns(df)
+    return sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0)).alias("_missing")

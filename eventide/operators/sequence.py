@@ -117,3 +117,48 @@ def change_points(df: DataFrame, key: str, ts: str, tiebreak: str, tracked: Sequ
         *[c for c in df.columns],
         F.col(ts).alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"),
     )
+
+
+def as_of_totals(events: DataFrame, probes: DataFrame, key: Sequence[str], event_ts: str, probe_ts: str,
+                 values: dict[str, tuple[object, str]], bucket_s: int = DAY) -> DataFrame:
+    """For every probe row, aggregates of the same key's events at or before its time.
+
+    ``values`` maps an output name to ``(event column or expression, "sum" | "max")``;
+    ``max`` also works on structs, which gives an as-of join: the greatest
+    ``struct(ts, tiebreak, ...)`` at or before the probe is the latest event.
+    An event at exactly the probe's time counts. A probe with no earlier event
+    gets null. Probe columns are kept; events are never paired with probes, so
+    the work is linear in the rows of both sides.
+    """
+    key = list(key)
+    names = list(values)
+    ev_cols = [(F.col(c) if isinstance(c, str) else c).alias(n) for n, (c, _) in values.items()]
+    ev = events.select(*key, F.col(event_ts).alias("_t"), *ev_cols).withColumn("_tag", F.lit(0))
+    probe_cols = [c for c in probes.columns if c not in key]
+    pr = probes.select(*key, F.col(probe_ts).alias("_t"), F.struct(*probe_cols).alias("_probe"))
+    pr = pr.withColumn("_tag", F.lit(1))
+    for n in names:
+        pr = pr.withColumn(n, F.lit(None).cast(ev.schema[n].dataType))
+    ev = ev.withColumn("_probe", F.lit(None).cast(pr.schema["_probe"].dataType))
+    both = _with_bucket(ev.unionByName(pr), "_t", bucket_s)
+
+    def agg(how: str, c):
+        return F.sum(c) if how == "sum" else F.max(c)
+
+    summary = both.groupBy(*key, "_b").agg(*[agg(values[n][1], n).alias(n) for n in names])
+    before = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*key, "_b", *[agg(values[n][1], n).over(before).alias("_pre_" + n) for n in names])
+    local = Window.partitionBy(*key, "_b").orderBy("_t", "_tag").rowsBetween(Window.unboundedPreceding, 0)
+    running = both.select(
+        *key, "_b", "_tag", "_probe", *[agg(values[n][1], n).over(local).alias("_loc_" + n) for n in names]
+    ).where(F.col("_tag") == 1)
+    out = running.join(summary, [*key, "_b"])
+    results = []
+    for n in names:
+        pre, loc = F.col("_pre_" + n), F.col("_loc_" + n)
+        if values[n][1] == "sum":
+            results.append(F.when(pre.isNull() & loc.isNull(), F.lit(None)).otherwise(
+                F.coalesce(pre, F.lit(0)) + F.coalesce(loc, F.lit(0))).alias(n))
+        else:
+            results.append(F.greatest(pre, loc).alias(n))
+    return out.select(*key, *[F.col("_probe." + c).alias(c) for c in probe_cols], *results)

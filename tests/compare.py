@@ -46,7 +46,7 @@ def _norm(value):
 
 
 def _as_ts(v):
-    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
+    if isinstance(v, (datetime.datetime, datetime.date)) and not isinstance(v, pd.Timestamp):
         return pd.Timestamp(v)
     if isinstance(v, float) and math.isnan(v):
         return None
