@@ -182,3 +182,49 @@ def raw_increment(df: DataFrame, since: dt.datetime, until: dt.datetime) -> Data
 def dedupe_raw(df: DataFrame) -> DataFrame:
     """One row per raw record, from its earliest delivery."""
     return raw_records(df)
+
+
+def duplicate_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key occurs more than once (a table-level expectation)."""
+    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return df.join(dup.select(*keys), list(keys), "left_semi")
+
+
+def publish_if_valid(spark, df: DataFrame, root: str, rules: Mapping[str, Column], blocking: Sequence[str],
+                     unique_keys: Sequence[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version and publish it only if no blocking rule fails.
+
+    The version is written first and checked as written; publishing appends
+    its path to ``{root}/_published``, whose latest entry readers follow
+    (``published_version``). A failed check leaves the last good version in
+    place. Returns the per-rule report with the version and the verdict.
+    """
+    import uuid
+
+    version = f"{root}/versions/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    written = spark.read.parquet(version)
+    report = expectation_report(written, rules)
+    if unique_keys:
+        dup = duplicate_key_rows(written, unique_keys).agg(F.count(F.lit(1)).alias("failed_rows"))
+        report = report.unionByName(dup.select(
+            F.lit("unique_key").alias("rule"), F.col("failed_rows").cast("bigint"),
+            F.lit(written.count()).cast("bigint").alias("total_rows")))
+    blocking = list(blocking) + (["unique_key"] if unique_keys else [])
+    report = report.withColumn("blocking", F.col("rule").isin(*blocking)).persist()
+    blocked = report.where(F.col("blocking") & (F.col("failed_rows") > 0)).count()
+    if blocked == 0:
+        spark.createDataFrame([(version,)], "version string").withColumn(
+            "published_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_published")
+    return report.withColumn("version", F.lit(version)).withColumn("published", F.lit(blocked == 0))
+
+
+def published_version(spark, root: str) -> str | None:
+    """Path of the latest published version, or None if nothing was ever published."""
+    try:
+        row = spark.read.parquet(f"{root}/_published").orderBy(F.desc("published_at")).select("version").first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return None if row is None else row[0]

@@ -44,13 +44,6 @@ def read_topic(spark, servers: str, topic: str, start: str = "earliest") -> Data
     )
 
 
-def _id_field(topic: Column) -> Column:
-    expr = F.lit(None).cast("string")
-    for t, field in TOPIC_ID_FIELD.items():
-        expr = F.when(topic == t, F.lit(field)).otherwise(expr)
-    return expr
-
-
 def decode_commerce(messages: DataFrame) -> DataFrame:
     """One typed row per commerce message, with ``valid`` and the first failing ``reason``.
 
@@ -221,3 +214,21 @@ def webhook_records(checked: DataFrame) -> DataFrame:
         F.col("value").alias("_payload"),
         "topic", "partition", "offset", "published_at",
     )
+
+
+def to_raw_table(records: DataFrame, table: str) -> DataFrame:
+    """Webhook records in the declared schema of their raw table.
+
+    Webhook field names differ from bulk-export names; this is the single
+    place that maps them (``eventType`` is the activity type of a form fill).
+    Fields a webhook does not carry are null; audit columns pass through.
+    """
+    rename = {"activity_type": "event_type"}
+    cols = []
+    for f in TABLES[table].fields:
+        src = rename.get(f.name, f.name) if table == "activities_raw" else f.name
+        if src in records.columns:
+            cols.append(F.col(src).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return records.select(*cols)
