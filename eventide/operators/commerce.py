@@ -7,7 +7,8 @@ the raw streams: each function drops redelivered copies by record id itself.
 Scale notes
 -----------
 * Aggregates shuffle once on their grouping key after a map-side partial
-  aggregate; redelivery dedup is one more shuffle on the (uniform) record id.
+  aggregate; redelivery dedup is one more hash aggregate keyed by the record id
+  and the few columns a job reads, with filters pushed to the scan first.
 * The ten-minute joins add a ten-minute bucket to the equality key. A hot
   (user, product) pair then spreads over its buckets, and the candidate pairs
   per key are bounded by ten minutes of activity, never all pairs of the key.
@@ -31,16 +32,25 @@ def placed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == PLACED)
 
 
-def unique_orders(orders: DataFrame) -> DataFrame:
-    return orders.dropDuplicates(["order_id"])
+def _unique(df: DataFrame, id_col: str, columns: tuple[str, ...] | None) -> DataFrame:
+    # Redelivered rows are exact copies of the original, so one row per id is
+    # the distinct rows over the columns a job needs: a hash aggregate keyed by
+    # those columns, with copies collapsed map-side before the shuffle.
+    cols = [id_col] + [c for c in (columns or df.columns) if c != id_col]
+    return df.select(*cols).distinct()
 
 
-def unique_views(views: DataFrame) -> DataFrame:
-    return views.dropDuplicates(["view_id"])
+def unique_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per order_id (all columns when none are named)."""
+    return _unique(orders, "order_id", columns)
 
 
-def unique_cart(cart: DataFrame) -> DataFrame:
-    return cart.dropDuplicates(["event_id"])
+def unique_views(views: DataFrame, *columns: str) -> DataFrame:
+    return _unique(views, "view_id", columns)
+
+
+def unique_cart(cart: DataFrame, *columns: str) -> DataFrame:
+    return _unique(cart, "event_id", columns)
 
 
 # --------------------------------------------------------------------------- projections
@@ -48,17 +58,17 @@ def unique_cart(cart: DataFrame) -> DataFrame:
 
 def live_orders(orders: DataFrame) -> DataFrame:
     """The order feed: one row per order, every status, values unchanged."""
-    return unique_orders(orders).select("order_id", "user_id", "product_name", "amount", "status", "event_time")
+    return unique_orders(orders, "user_id", "product_name", "amount", "status", "event_time")
 
 
 def enrich_with_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders with name and category from the catalog and amount = price x quantity.
 
-    The catalog is a dimension of bounded size (one row per product), so it is
-    broadcast; orders never shuffle for this join.
+    The catalog is a dimension; Spark broadcasts it when its measured size is
+    under the broadcast threshold, and shuffles both sides otherwise.
     """
-    catalog = F.broadcast(products.select("product_id", "product_name", "category", "price"))
-    o = unique_orders(orders).select("order_id", "product_id", "quantity", "event_time")
+    catalog = products.select("product_id", "product_name", "category", "price")
+    o = unique_orders(orders, "product_id", "quantity", "event_time")
     amount = F.round(F.col("price") * F.col("quantity"), 2).cast("double")
     return o.join(catalog, "product_id", "left").select(
         "order_id", "product_id", "product_name", "category", "quantity", amount.alias("amount"), "event_time"
@@ -70,7 +80,7 @@ def enrich_with_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_by_category(orders: DataFrame, size: str = "1 minute") -> DataFrame:
     """Placed orders and revenue per category in tumbling windows."""
-    o = placed(unique_orders(orders))
+    o = unique_orders(placed(orders), "category", "amount", "event_time")
     return (
         o.groupBy(tumble("event_time", size).alias("w"), "category")
         .agg(F.count(F.lit(1)).alias("num_orders"), revenue("amount").alias("total_revenue"))
@@ -80,7 +90,7 @@ def revenue_by_category(orders: DataFrame, size: str = "1 minute") -> DataFrame:
 
 def product_counts(orders: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Placed orders per product name and category in hopping windows."""
-    o = placed(unique_orders(orders))
+    o = unique_orders(placed(orders), "product_name", "category", "event_time")
     return (
         o.groupBy(hop("event_time", size, slide).alias("w"), "product_name", "category")
         .agg(F.count(F.lit(1)).alias("order_count"))
@@ -117,7 +127,7 @@ def top_products_per_window(counts: DataFrame, n: int = 5) -> DataFrame:
 
 def cart_activity(cart: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Quantity added and removed per product name in tumbling windows."""
-    c = unique_cart(cart)
+    c = unique_cart(cart, "product_name", "action", "quantity", "event_time")
     qty = F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))
     added = F.sum(F.when(F.col("action") == "add", qty).otherwise(F.lit(0))).alias("added")
     removed = F.sum(F.when(F.col("action") == "remove", qty).otherwise(F.lit(0))).alias("removed")
@@ -136,7 +146,7 @@ def cart_remove_rate(cart: DataFrame, size: str = "5 minutes") -> DataFrame:
 
 def views_by_category(views: DataFrame, size: str = "1 minute") -> DataFrame:
     """Page views per category in tumbling windows, all page types."""
-    v = unique_views(views)
+    v = unique_views(views, "category", "event_time")
     return (
         v.groupBy(tumble("event_time", size).alias("w"), "category")
         .agg(F.count(F.lit(1)).alias("view_count"))
@@ -146,7 +156,7 @@ def views_by_category(views: DataFrame, size: str = "1 minute") -> DataFrame:
 
 def lifetime_metrics(orders: DataFrame) -> DataFrame:
     """Placed orders and spend per user over all time (null user is one key)."""
-    o = placed(unique_orders(orders))
+    o = unique_orders(placed(orders), "user_id", "amount")
     return o.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("lifetime_orders"), revenue("amount").alias("lifetime_spend")
     )
@@ -154,7 +164,7 @@ def lifetime_metrics(orders: DataFrame) -> DataFrame:
 
 def unique_buyers(orders: DataFrame, size: str = "1 hour") -> DataFrame:
     """Exact distinct buyers and revenue of placed orders per tumbling window."""
-    o = placed(unique_orders(orders))
+    o = unique_orders(placed(orders), "user_id", "amount", "event_time")
     return (
         o.groupBy(tumble("event_time", size).alias("w"))
         .agg(F.count_distinct("user_id").alias("unique_buyers"), revenue("amount").alias("total_revenue"))
@@ -172,7 +182,7 @@ def cumulative_revenue(orders: DataFrame, step: str = "1 minute", size: str = "1
     """
     step_s, size_s = seconds(step), seconds(size)
     n_steps = size_s // step_s
-    o = placed(unique_orders(orders))
+    o = unique_orders(placed(orders), "category", "amount", "event_time")
     per_step = (
         o.groupBy(
             period_start(F.col("event_time"), size_s).alias("window_start"),
@@ -235,11 +245,11 @@ def cart_conversions(cart: DataFrame, orders: DataFrame, within: str = "10 minut
     Orders of any status count. Two adds matched by one order give two rows.
     """
     within_s = seconds(within)
-    adds = unique_cart(cart).where(F.col("action") == "add").select(
+    adds = unique_cart(cart.where(F.col("action") == "add"), "user_id", "product_id", "event_time").select(
         F.col("event_id").alias("cart_event_id"), "user_id", "product_id", "event_time",
         _bucket(F.col("event_time"), within_s).alias("bucket"),
     )
-    o = _orders_by_bucket(unique_orders(orders), within_s)
+    o = _orders_by_bucket(unique_orders(orders, "user_id", "product_id", "amount", "event_time"), within_s)
     cond = (
         (adds.user_id == o.o_user) & (adds.product_id == o.o_product) & (adds.bucket == o.bucket)
         & _within(adds.event_time, o.o_time, within_s)
@@ -253,10 +263,12 @@ def abandoned_views(views: DataFrame, orders: DataFrame, within: str = "10 minut
     A view with a null user or product matches no order, so it is abandoned.
     """
     within_s = seconds(within)
-    v = unique_views(views).where(F.col("page_type") == "product").select(
+    v = unique_views(views.where(F.col("page_type") == "product"), "user_id", "product_id", "category",
+                     "event_time").select(
         "user_id", "product_id", "category", "event_time", _bucket(F.col("event_time"), within_s).alias("bucket")
     )
-    o = _orders_by_bucket(unique_orders(orders), within_s).drop("order_id", "amount")
+    o = _orders_by_bucket(unique_orders(orders, "user_id", "product_id", "amount", "event_time"),
+                          within_s).drop("order_id", "amount")
     cond = (
         (v.user_id == o.o_user) & (v.product_id == o.o_product) & (v.bucket == o.bucket)
         & _within(v.event_time, o.o_time, within_s)
@@ -267,10 +279,11 @@ def abandoned_views(views: DataFrame, orders: DataFrame, within: str = "10 minut
 def conversion_rate(cart: DataFrame, orders: DataFrame, within: str = "10 minutes") -> DataFrame:
     """Per product: adds, adds followed by a matching order, and their ratio."""
     within_s = seconds(within)
-    adds = unique_cart(cart).where(F.col("action") == "add").select(
+    adds = unique_cart(cart.where(F.col("action") == "add"), "user_id", "product_id", "event_time").select(
         "event_id", "user_id", "product_id", "event_time", _bucket(F.col("event_time"), within_s).alias("bucket")
     )
-    o = _orders_by_bucket(unique_orders(orders), within_s).drop("order_id", "amount")
+    o = _orders_by_bucket(unique_orders(orders, "user_id", "product_id", "amount", "event_time"),
+                          within_s).drop("order_id", "amount")
     cond = (
         (adds.user_id == o.o_user) & (adds.product_id == o.o_product) & (adds.bucket == o.bucket)
         & _within(adds.event_time, o.o_time, within_s)
@@ -328,7 +341,7 @@ def user_sessions(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
     shuffle, so a crawler account with a tenth of all views reaches the
     exchange as a handful of partial sessions rather than as its raw rows.
     """
-    v = unique_views(views).where(F.col("user_id").isNotNull())
+    v = unique_views(views.where(F.col("user_id").isNotNull()), "user_id", "page_type", "event_time")
     # A gap of exactly ``gap`` stays in the session: pad the window by one microsecond.
     gap_us = seconds(gap) * 1_000_000 + 1
     s = (
@@ -360,7 +373,7 @@ def spend_tiers(orders: DataFrame, tiers: tuple[tuple[str, int], ...] = SPEND_TI
     """
     from eventide.operators.sequence import first_crossing
 
-    o = placed(unique_orders(orders)).where(F.col("user_id").isNotNull()).select(
+    o = unique_orders(placed(orders).where(F.col("user_id").isNotNull()), "user_id", "amount", "event_time").select(
         "user_id", "order_id", "event_time", cents("amount").alias("c")
     )
     totals = o.groupBy("user_id").agg(
@@ -391,7 +404,7 @@ def revenue_anomalies(orders: DataFrame, span: int = 60, z_limit: float = 3.0, s
     category-minute, never over raw orders.
     """
     size_s = seconds(size)
-    o = placed(unique_orders(orders)).where(F.col("category").isNotNull())
+    o = unique_orders(placed(orders).where(F.col("category").isNotNull()), "category", "amount", "event_time")
     per_min = o.groupBy(tumble("event_time", size).alias("w"), "category").agg(
         F.coalesce(F.sum(cents("amount")), F.lit(0)).alias("c")
     ).select(F.col("w.start").alias("window_start"), "category", "c")
