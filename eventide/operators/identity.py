@@ -137,8 +137,8 @@ def name_variants(name):
     """The name and every string made by deleting one of its characters.
 
     Two names within one substitution, insertion, deletion or swap of adjacent
-    letters share at least one variant, so joining on variants finds exactly
-    the similar names without comparing dissimilar ones.
+    letters share at least one variant, so joining on variants finds them
+    without ever comparing names that share none.
     """
     n = F.length(name)
     return F.transform(
@@ -151,17 +151,25 @@ def fuzzy_matches(leads: DataFrame, weights: dict[str, float] | None = None,
                   threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Scored lead pairs from summed field-agreement weights (Fellegi-Sunter style).
 
-    Candidates are leads whose normalised names share a one-deletion variant
-    (``name_variants``); every candidate is a near-equal name, and no pair of
-    dissimilar names is ever formed. Agreements: names within edit distance 2,
-    equal company, equal email local part, equal last 7 phone digits. Pairs of
-    different leads scoring at least ``threshold`` are returned with the score
-    and the agreeing fields.
+    A fuzzy match needs near-equal names (sharing a one-deletion variant, see
+    ``name_variants``, which covers one edit and a swap of adjacent letters) and at least one more
+    agreeing field: company, email local part or last 7 phone digits.
+    Candidates are therefore formed by joining on ``(name variant, field,
+    value)``: every pair that meets under such a key already agrees on a name
+    and a second field, so no pair is formed that is not a match. Names are
+    then scored by edit distance (at most 2) and pairs of different leads with
+    a score of at least ``threshold`` are returned with the agreeing fields.
     """
     w = dict(FUZZY_WEIGHTS, **(weights or {}))
     p = _profile(leads).where(F.col("name_n").isNotNull() & (F.length("name_n") > 0))
-    variants = p.select("lead_id", F.explode(name_variants(F.col("name_n"))).alias("variant")).distinct()
-    cand = variants.alias("x").join(variants.alias("y"), "variant").where(
+    variants = p.select("lead_id", F.explode(name_variants(F.col("name_n"))).alias("variant"))
+    fields = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value"))
+                       for k in ("company_n", "email_local", "phone_tail")])
+    values = p.select("lead_id", F.explode(fields).alias("f")).where(
+        F.col("f.value").isNotNull() & (F.length("f.value") > 0)
+    ).select("lead_id", "f.kind", "f.value")
+    blocks = variants.join(values, "lead_id").distinct()
+    cand = blocks.alias("x").join(blocks.alias("y"), ["variant", "kind", "value"]).where(
         F.col("x.lead_id") < F.col("y.lead_id")
     ).select(F.col("x.lead_id").alias("lead_a"), F.col("y.lead_id").alias("lead_b")).distinct()
     a = p.select(*[F.col(c).alias(c + "_a") for c in p.columns])
@@ -174,8 +182,6 @@ def fuzzy_matches(leads: DataFrame, weights: dict[str, float] | None = None,
         "phone_tail": F.col("phone_tail_a") == F.col("phone_tail_b"),
     }
     score = sum((F.when(agree[k], F.lit(w[k])).otherwise(F.lit(0.0)) for k in agree), F.lit(0.0))
-    fields = F.array_compact(F.array(*[F.when(agree[k], F.lit(k)) for k in agree]))
-    scored = pairs.select("lead_a", "lead_b", score.alias("score"), fields.alias("agreeing_fields"))
-    return scored.where(F.col("score") >= threshold).groupBy("lead_a", "lead_b").agg(
-        F.max_by("agreeing_fields", "score").alias("agreeing_fields"), F.max("score").alias("score")
-    ).select("lead_a", "lead_b", "score", "agreeing_fields")
+    fields_hit = F.array_compact(F.array(*[F.when(agree[k], F.lit(k)) for k in agree]))
+    scored = pairs.select("lead_a", "lead_b", score.alias("score"), fields_hit.alias("agreeing_fields"))
+    return scored.where(F.col("score") >= threshold)
