@@ -10,7 +10,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -67,19 +69,26 @@ def dedupe_exports(records: DataFrame) -> DataFrame:
     return earliest_per_key(records, ["lead_id", "event_timestamp"], ["_source_path"])
 
 
+def source_path_from_hex_name(file_name: Column) -> Column:
+    """The original source path of a landed file named ``<hex of the path>.<ext>``."""
+    return F.decode(F.unhex(F.regexp_extract(file_name, r"^([0-9a-fA-F]+)", 1)), "UTF-8")
+
+
 def ingest_lead_exports(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        pipeline_version: str, source_column: str = "_source_path") -> None:
-    """Load newly landed export files into ``target`` once, then stop.
+                        pipeline_version: str,
+                        source_of_file: Callable[[Column], Column] | None = None) -> None:
+    """Load newly landed export files (JSON lines) into ``target`` once, then stop.
 
-    ``landing`` holds JSON-lines files in folders named
-    ``<source_column>=<original path>``, so the original path of every line is
-    recovered by partition discovery.
+    ``source_of_file`` maps a file's name to the source path recorded for its
+    lines; by default the file's own path is recorded.
     """
-    schema = StructType([StructField("value", StringType()), StructField(source_column, StringType())])
-    lines = spark.readStream.schema(schema).text(landing)
+    lines = spark.readStream.schema("value string").text(landing)
+    source = (F.col("_metadata.file_path") if source_of_file is None
+              else source_of_file(F.col("_metadata.file_name")))
+    lines = lines.select("value", source.alias("_source_path"))
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = dedupe_exports(lead_export_records(batch.withColumnRenamed(source_column, "_source_path")))
+        recs = dedupe_exports(lead_export_records(batch))
         try:
             existing = spark.read.parquet(target).select("lead_id", "event_timestamp")
             recs = recs.join(existing, ["lead_id", "event_timestamp"], "left_anti")
