@@ -431,3 +431,28 @@ def revenue_anomalies(orders: DataFrame, span: int = 60, z_limit: float = 3.0, s
         z.alias("z"),
         F.coalesce(F.abs(z) >= z_limit, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def commerce_funnel(views: DataFrame, cart: DataFrame, orders: DataFrame, products: DataFrame,
+                    size: str = "1 hour") -> DataFrame:
+    """Product-page views, cart adds and placed orders per category and window, with step rates.
+
+    Cart events carry no category, so adds take it from the catalog by
+    product id. The three deduplicated streams are tagged and unioned, then
+    counted in one aggregate keyed by (window, category); a null category is
+    a group of its own.
+    """
+    def tagged(df: DataFrame, kind: str) -> DataFrame:
+        return df.select(tumble("event_time", size).start.alias("window_start"), "category",
+                         *[F.lit(int(kind == k)).alias(k) for k in ("product_views", "cart_adds", "placed_orders")])
+
+    v = unique_views(views.where(F.col("page_type") == "product"), "category", "event_time")
+    catalog = products.select("product_id", "category")
+    adds = unique_cart(cart.where(F.col("action") == "add"), "product_id", "event_time").join(
+        catalog, "product_id", "left")
+    o = unique_orders(placed(orders), "category", "event_time")
+    both = tagged(v, "product_views").unionByName(tagged(adds, "cart_adds")).unionByName(tagged(o, "placed_orders"))
+    counts = both.groupBy("window_start", "category").agg(
+        *[F.sum(k).cast("bigint").alias(k) for k in ("product_views", "cart_adds", "placed_orders")])
+    return counts.withColumn("view_to_cart_rate", safe_ratio(F.col("cart_adds"), F.col("product_views"))).withColumn(
+        "cart_to_order_rate", safe_ratio(F.col("placed_orders"), F.col("cart_adds")))

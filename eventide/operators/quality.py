@@ -27,12 +27,10 @@ def canonicalize(df: DataFrame, dictionary: Mapping[str, Sequence[str]] = LEAD_D
     listed in ``unmapped``; nulls stay null and are not flagged. The dictionary
     is a handful of literals, so the mapping is an inline expression, not a join.
     """
-    flags = []
     out = df
     for field, entries in dictionary.items():
         norm = F.lower(F.trim(F.col(field)))
         known = norm.isin(*entries)
-        flags.append(F.when(F.col(field).isNotNull() & ~known, F.lit(field)))
         out = out.withColumn("_unmapped_" + field, F.col(field).isNotNull() & ~known)
         out = out.withColumn(field, F.when(known, norm).otherwise(F.col(field)))
     unmapped = F.array_compact(F.array(*[

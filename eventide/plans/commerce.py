@@ -125,6 +125,12 @@ def approx_unique_viewers_hourly(spark: SparkSession, base: str) -> DataFrame:
     return C.approx_unique_viewers(_views(spark, base), "1 hour")
 
 
+def commerce_funnel_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Product views, cart adds and placed orders per category and hour, with step rates."""
+    return C.commerce_funnel(_views(spark, base), _cart(spark, base), _orders(spark, base),
+                             read_table(spark, base, "shop_products"), "1 hour")
+
+
 def live_order_feed(spark: SparkSession, base: str) -> DataFrame:
     """The order feed, one row per order, all statuses."""
     return C.live_orders(_orders(spark, base))
@@ -325,3 +331,29 @@ SELECT DISTINCT ON (order_id) order_id, user_id, product_name, amount, status,
        make_timestamp(epoch_us(event_time)) AS event_time
 FROM shop_orders
 """
+
+COMMERCE_FUNNEL_HOURLY_SQL = """
+WITH v AS (SELECT time_bucket(INTERVAL 1 hour, make_timestamp(epoch_us(event_time))) AS w, category,
+                  count(*) AS product_views
+           FROM (SELECT DISTINCT ON (view_id) * FROM shop_views) WHERE page_type = 'product' GROUP BY 1, 2),
+a AS (SELECT time_bucket(INTERVAL 1 hour, make_timestamp(epoch_us(c.event_time))) AS w, p.category,
+             count(*) AS cart_adds
+      FROM (SELECT DISTINCT ON (event_id) * FROM shop_cart) c LEFT JOIN shop_products p USING (product_id)
+      WHERE c.action = 'add' GROUP BY 1, 2),
+o AS (SELECT time_bucket(INTERVAL 1 hour, make_timestamp(epoch_us(event_time))) AS w, category,
+             count(*) AS placed_orders
+      FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) WHERE status = 'placed' GROUP BY 1, 2),
+k AS (SELECT w, category FROM v UNION SELECT w, category FROM a UNION SELECT w, category FROM o)
+SELECT k.w AS window_start, k.category,
+       CAST(coalesce(v.product_views, 0) AS BIGINT) AS product_views,
+       CAST(coalesce(a.cart_adds, 0) AS BIGINT) AS cart_adds,
+       CAST(coalesce(o.placed_orders, 0) AS BIGINT) AS placed_orders,
+       CASE WHEN coalesce(v.product_views, 0) = 0 THEN NULL ELSE coalesce(a.cart_adds, 0)::DOUBLE / v.product_views END
+         AS view_to_cart_rate,
+       CASE WHEN coalesce(a.cart_adds, 0) = 0 THEN NULL ELSE coalesce(o.placed_orders, 0)::DOUBLE / a.cart_adds END
+         AS cart_to_order_rate
+FROM k
+LEFT JOIN v ON v.w = k.w AND v.category IS NOT DISTINCT FROM k.category
+LEFT JOIN a ON a.w = k.w AND a.category IS NOT DISTINCT FROM k.category
+LEFT JOIN o ON o.w = k.w AND o.category IS NOT DISTINCT FROM k.category
+"""

@@ -26,6 +26,23 @@ LANDED = StructType([
 ])
 
 
+def add_audit_columns(df: DataFrame, pipeline_version: str, source_path: Column | None = None,
+                      ingested_at: Column | None = None) -> DataFrame:
+    """Stamp raw rows with ``_ingested_at``, ``_source_path`` and ``_pipeline_version``.
+
+    Pass ``ingested_at`` (for example a literal clock) to make reruns produce
+    identical rows; by default the time of the write is used. Without
+    ``source_path`` the row's own ``_source_path`` is kept, else the file it
+    was read from.
+    """
+    out = df.withColumn("_ingested_at", F.current_timestamp() if ingested_at is None else ingested_at)
+    if source_path is not None:
+        out = out.withColumn("_source_path", source_path)
+    elif "_source_path" not in df.columns:
+        out = out.withColumn("_source_path", F.col("_metadata.file_path"))
+    return out.withColumn("_pipeline_version", F.lit(pipeline_version))
+
+
 def land(messages: DataFrame, folder: str) -> None:
     """Append payloads unchanged under ``source=<topic>/date=<UTC date>/hour=<UTC hour>``."""
     messages.select(
@@ -95,9 +112,7 @@ def ingest_lead_exports(spark: SparkSession, landing: str, target: str, checkpoi
         except Exception as exc:  # first batch: the target does not exist yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        recs.withColumn("_ingested_at", F.current_timestamp()).withColumn(
-            "_pipeline_version", F.lit(pipeline_version)
-        ).write.mode("append").parquet(target)
+        add_audit_columns(recs, pipeline_version).write.mode("append").parquet(target)
 
     query = (lines.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -53,6 +53,24 @@ def revenue_by_category(orders: DataFrame, size: str = "1 minute") -> DataFrame:
     )
 
 
+def cart_activity(cart: DataFrame, size: str = "5 minutes") -> DataFrame:
+    """Quantity added and removed per product name and tumbling window, on the cart stream."""
+    c = unique_events(cart, "event_id")
+    qty = F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))
+    agg = c.groupBy(tumble("event_time", size).alias("w"), "product_name").agg(
+        F.sum(F.when(F.col("action") == "add", qty).otherwise(F.lit(0))).alias("added"),
+        F.sum(F.when(F.col("action") == "remove", qty).otherwise(F.lit(0))).alias("removed"),
+    )
+    return agg.select(F.col("w.start").alias("window_start"), "product_name", "added", "removed")
+
+
+def views_by_category(views: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Page views per category and tumbling window, on the view stream."""
+    v = unique_events(views, "view_id")
+    agg = v.groupBy(tumble("event_time", size).alias("w"), "category").agg(F.count(F.lit(1)).alias("view_count"))
+    return agg.select(F.col("w.start").alias("window_start"), "category", "view_count")
+
+
 def unique_buyers(orders: DataFrame, size: str = "1 hour") -> DataFrame:
     """Exact distinct buyers per window as two chained aggregates: per (window, user), then per window."""
     o = unique_events(orders, "order_id")
@@ -120,6 +138,24 @@ def top_products_per_window(orders: DataFrame, n: int = 5, size: str = "5 minute
     )
 
 
+def user_sessions(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of each user's views, emitted once the watermark passes their end.
+
+    A gap of exactly ``gap`` stays in the session, as in the batch job.
+    """
+    v = unique_events(views, "view_id").where(F.col("user_id").isNotNull())
+    gap_us = seconds(gap) * 1_000_000 + 1
+    s = v.groupBy("user_id", F.session_window("event_time", f"{gap_us} microseconds").alias("s")).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("last_view"),
+        F.count(F.lit(1)).alias("views"), F.count_if(F.col("page_type") == "product").alias("product_views"),
+    )
+    return s.select(
+        "user_id", "session_start",
+        (F.col("last_view") + F.make_dt_interval(secs=F.lit(seconds(gap)))).alias("session_end"),
+        "views", "product_views",
+    )
+
+
 def _within(event_time, order_time, within_s: int):
     # A literal interval lets Spark derive from the condition when join state can be dropped.
     return (order_time >= event_time) & (order_time <= event_time + F.expr(f"INTERVAL {int(within_s)} SECONDS"))

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.dedup import earliest_per_key
 from eventide.sources import topics as T
+from eventide.sources.landing import add_audit_columns
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -54,8 +55,7 @@ def append_new_records(spark: SparkSession, records: DataFrame, raw_root: str, v
             if existing is not None:
                 part = part.join(existing.select("source_id", "event_timestamp"),
                                  ["source_id", "event_timestamp"], "left_anti")
-            part = T.to_raw_table(part.withColumn("_ingested_at", F.current_timestamp()).withColumn(
-                "_pipeline_version", F.lit(version)), table).persist()
+            part = T.to_raw_table(add_audit_columns(part, version), table).persist()
             written[table] = part.count()
             if written[table]:
                 part.write.mode("append").parquet(f"{raw_root}/{table}")

@@ -27,6 +27,7 @@ CASES = [
     ("user_sessions", P.USER_SESSIONS_SQL),
     ("revenue_anomalies", P.REVENUE_ANOMALIES_SQL),
     ("live_order_feed", P.LIVE_ORDER_FEED_SQL),
+    ("commerce_funnel_hourly", P.COMMERCE_FUNNEL_HOURLY_SQL),
 ]
 
 
