@@ -277,7 +277,12 @@ def abandoned_views(views: DataFrame, orders: DataFrame, within: str = "10 minut
 
 
 def conversion_rate(cart: DataFrame, orders: DataFrame, within: str = "10 minutes") -> DataFrame:
-    """Per product: adds, adds followed by a matching order, and their ratio."""
+    """Per product: adds, adds followed by a matching order, and their ratio.
+
+    The converted adds come from a semi join (each add at most once however
+    many orders match); they are counted alongside all adds in one aggregate
+    over the union of both, instead of joining the flags back.
+    """
     within_s = seconds(within)
     adds = unique_cart(cart.where(F.col("action") == "add"), "user_id", "product_id", "event_time").select(
         "event_id", "user_id", "product_id", "event_time", _bucket(F.col("event_time"), within_s).alias("bucket")
@@ -288,31 +293,29 @@ def conversion_rate(cart: DataFrame, orders: DataFrame, within: str = "10 minute
         (adds.user_id == o.o_user) & (adds.product_id == o.o_product) & (adds.bucket == o.bucket)
         & _within(adds.event_time, o.o_time, within_s)
     )
-    converted = adds.join(o, cond, "left_semi").select("event_id", F.lit(1).alias("converted"))
-    flagged = adds.join(converted, "event_id", "left")
-    return (
-        flagged.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("adds"), F.count("converted").alias("converted_adds"))
-        .withColumn("conversion_rate", safe_ratio(F.col("converted_adds"), F.col("adds")))
-    )
+    converted = adds.join(o, cond, "left_semi").select("product_id", F.lit(0).alias("a"), F.lit(1).alias("c"))
+    every = adds.select("product_id", F.lit(1).alias("a"), F.lit(0).alias("c"))
+    counts = every.unionByName(converted).groupBy("product_id").agg(
+        F.sum("a").cast("bigint").alias("adds"), F.sum("c").cast("bigint").alias("converted_adds"))
+    return counts.withColumn("conversion_rate", safe_ratio(F.col("converted_adds"), F.col("adds")))
 
 
 def traffic_vs_orders(views: DataFrame, orders: DataFrame, size: str = "1 minute") -> DataFrame:
     """Views and placed orders per window and category, with orders per view.
 
-    Both sides are aggregated first, so the join is between two small tables
-    keyed by (window, category); null categories join with null-safe equality.
+    Deduplicated views and placed orders are tagged and unioned, then counted
+    in one aggregate keyed by (window, category) - no join; null categories
+    group together. Windows with orders but no views are dropped.
     """
-    v = views_by_category(views, size)
-    o = revenue_by_category(orders, size).select(
-        F.col("window_start").alias("o_start"), F.col("category").alias("o_category"), "num_orders"
-    )
-    cond = (v.window_start == o.o_start) & v.category.eqNullSafe(o.o_category)
-    joined = v.join(o, cond, "left")
-    n = F.coalesce(F.col("num_orders"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "window_start", "category", "view_count", n.alias("num_orders"),
-        (n.cast("double") / F.col("view_count").cast("double")).alias("orders_per_view"),
+    v = unique_views(views, "category", "event_time").select(
+        tumble("event_time", size).start.alias("window_start"), "category", F.lit(1).alias("v"), F.lit(0).alias("o"))
+    o = unique_orders(placed(orders), "category", "event_time").select(
+        tumble("event_time", size).start.alias("window_start"), "category", F.lit(0).alias("v"), F.lit(1).alias("o"))
+    counts = v.unionByName(o).groupBy("window_start", "category").agg(
+        F.sum("v").cast("bigint").alias("view_count"), F.sum("o").cast("bigint").alias("num_orders"))
+    return counts.where(F.col("view_count") > 0).select(
+        "window_start", "category", "view_count", "num_orders",
+        (F.col("num_orders").cast("double") / F.col("view_count").cast("double")).alias("orders_per_view"),
     )
 
 

@@ -152,7 +152,13 @@ def engagement_recency(leads: DataFrame, activities: DataFrame, email_events: Da
 
 
 def ab_test(email_events: DataFrame, control: str = "A") -> DataFrame:
-    """Click rate per variant of campaigns sent in two or more variants, against the control."""
+    """Click rate per variant of campaigns sent in two or more variants, against the control.
+
+    Per-variant counts come from one aggregate over distinct (campaign,
+    variant, type, lead) rows; the number of variants and the control's
+    counts are window aggregates over a campaign's variant rows (a handful per
+    campaign), so no join is needed.
+    """
     e = raw_records(email_events).where(F.col("campaign_id").isNotNull() & F.col("variant").isNotNull())
     d = e.where(F.col("event_type").isin("sent", "clicked")).select(
         "campaign_id", "variant", "event_type", "lead_id"
@@ -161,14 +167,14 @@ def ab_test(email_events: DataFrame, control: str = "A") -> DataFrame:
         F.count(F.when((F.col("event_type") == "sent") & F.col("lead_id").isNotNull(), 1)).alias("sent_leads"),
         F.count(F.when((F.col("event_type") == "clicked") & F.col("lead_id").isNotNull(), 1)).alias("clicked_leads"),
     ).where(F.col("sent_leads") > 0)
-    tested = per.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_variants")).where(F.col("_variants") >= 2)
-    per = per.join(tested.select("campaign_id"), "campaign_id", "left_semi")
-    per = per.withColumn("click_rate", safe_ratio(F.col("clicked_leads"), F.col("sent_leads")))
-    ctl = per.where(F.col("variant") == control).select(
-        "campaign_id", F.col("sent_leads").alias("nA"), F.col("clicked_leads").alias("cA"),
-        F.col("click_rate").alias("rA"),
-    )
-    j = per.join(ctl, "campaign_id", "left")
+    camp = Window.partitionBy("campaign_id")
+    is_ctl = F.col("variant") == control
+    j = per.withColumn("click_rate", safe_ratio(F.col("clicked_leads"), F.col("sent_leads"))).select(
+        "*",
+        F.count(F.lit(1)).over(camp).alias("_variants"),
+        F.max(F.when(is_ctl, F.col("sent_leads"))).over(camp).alias("nA"),
+        F.max(F.when(is_ctl, F.col("clicked_leads"))).over(camp).alias("cA"),
+    ).where(F.col("_variants") >= 2).withColumn("rA", safe_ratio(F.col("cA"), F.col("nA")))
     comparable = (F.col("variant") != control) & (F.col("nA") > 0) & (F.col("rA") != 0)
     pooled = (F.col("clicked_leads") + F.col("cA")) / (F.col("sent_leads") + F.col("nA"))
     denom = F.sqrt(pooled * (1 - pooled) * (1 / F.col("sent_leads") + 1 / F.col("nA")))
