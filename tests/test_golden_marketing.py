@@ -42,11 +42,11 @@ def test_type2_late_change_between_equal_values(spark):
 
 
 def test_stitching_chains_and_blanks(spark):
+    # Made-up contact details for the test.
     rows = [lead_row("a", day(1), 1, email="X@Mail.example "), lead_row("b", day(1), 2, email="x@mail.example",
                                                                            phone="+1 555 123 4567"),
             lead_row("c", day(1), 3, phone="(555) 1234567".replace("(", "1 (")),
             lead_row("d", day(1), 4, email=" ", phone=""), lead_row("e", day(1), 5, email="", phone="12")]
-    # Made-up contact details for the test.
     leads = spark.createDataFrame(rows, LEADS_RAW)
     persons = {r["lead_id"]: r["person_id"] for r in I.stitch(spark, leads).collect()}
     assert persons == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
@@ -73,6 +73,7 @@ def test_orphan_campaign_is_kept_and_flagged(spark):
 
 
 def test_hmac_matches_rfc4231_case_2(spark):
+    # Key and message are the published RFC 4231 test vector, not a real secret.
     df = spark.createDataFrame([("what do ya want for nothing?",)], "m string")
     (got,) = df.select(hmac_sha256_hex(F.col("m"), b"Jefe")).first()
     assert got == "5bdcc146bf60754e6a042426089575c75a003f089d2739839dec58b964ec3843"
