@@ -498,3 +498,20 @@ SELECT source_id, {_ts('event_timestamp')} AS event_timestamp,
             ELSE json_extract_string(_payload, '$.industryCode') END AS industry_code
 FROM ({_records('leads_raw')})
 """
+
+LEAD_CONTEXT_BUNDLE_SQL = f"""
+WITH p AS ({STITCH_LEAD_IDENTITIES_SQL}), {_LATEST_LEAD.strip()},
+j AS ({LEAD_JOURNEY_SQL}),
+t AS (SELECT lead_id, list(struct_pack(event_timestamp := event_timestamp, source := source,
+                                       event_type := event_type) ORDER BY step) AS timeline
+      FROM j GROUP BY 1),
+a AS (SELECT lead_id, coalesce(sum(score_delta), 0) AS sc FROM ({_records('activities_raw')}) GROUP BY 1),
+e AS (SELECT lead_id, count(*) FILTER (WHERE event_type = 'clicked') AS c FROM ({_records('email_events_raw')})
+      GROUP BY 1),
+ids AS (SELECT DISTINCT lead_id FROM leads_raw)
+SELECT ids.lead_id, p.person_id, cur.x.email AS email, cur.x.company AS company, cur.x.segment AS segment,
+       coalesce(t.timeline, []) AS timeline, CAST(coalesce(a.sc, 0) AS BIGINT) AS total_score,
+       CAST(coalesce(e.c, 0) AS BIGINT) AS clicks
+FROM ids LEFT JOIN p USING (lead_id) LEFT JOIN cur USING (lead_id) LEFT JOIN t USING (lead_id)
+LEFT JOIN a USING (lead_id) LEFT JOIN e USING (lead_id)
+"""

@@ -34,14 +34,16 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 6)
+    if isinstance(value, (datetime.datetime, datetime.date)) and not isinstance(value, pd.Timestamp):
+        value = pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo else value
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict())
     return value
 
 

@@ -25,6 +25,7 @@ CASES = [
     ("rolling_engagement_features", P.ROLLING_ENGAGEMENT_FEATURES_SQL),
     ("mql_threshold_crossings", P.MQL_THRESHOLD_CROSSINGS_SQL),
     ("lead_feature_mart", P.LEAD_FEATURE_MART_SQL),
+    ("lead_context_bundle", P.LEAD_CONTEXT_BUNDLE_SQL),
     ("team_view_extract", P.TEAM_VIEW_EXTRACT_SQL),
     ("person_engagement_summary", P.PERSON_ENGAGEMENT_SUMMARY_SQL),
     ("deduplicate_raw_events", P.DEDUPLICATE_RAW_EVENTS_SQL),
