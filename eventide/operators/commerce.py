@@ -322,17 +322,19 @@ def traffic_vs_orders(views: DataFrame, orders: DataFrame, size: str = "1 minute
 # --------------------------------------------------------------------------- users
 
 
-def approx_unique_viewers(views: DataFrame, size: str = "1 hour", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct viewers per window and category.
-
-    Sketches merge map-side, so the shuffle carries one fixed-size sketch per
-    group and partition whatever the view volume. Repeated rows cannot change a
-    distinct estimate, so no dedup pass is needed.
+def approx_unique_viewers(views: DataFrame, size: str = "1 hour", lg_k: int = 14) -> DataFrame:
+    """Estimated distinct viewers per window and category (DataSketches HLL).
+
+    Sketches merge map-side, so the shuffle carries one bounded sketch per
+    group and partition whatever the view volume. Small groups stay in the
+    sketch's exact list mode, large ones get a relative standard error of
+    about 1.04 / sqrt(2 ** lg_k) (0.8% at the default). Repeated rows cannot
+    change a distinct estimate, so no dedup pass is needed.
     """
     v = views.where(F.col("user_id").isNotNull())
     return (
         v.groupBy(tumble("event_time", size).alias("w"), "category")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_viewers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_viewers"))
         .select(F.col("w.start").alias("window_start"), "category", "approx_viewers")
     )
 
