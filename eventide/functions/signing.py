@@ -3,7 +3,7 @@
 HMAC(K, m) = H((K' xor opad) || H((K' xor ipad) || m)), with K' the key padded
 with zero bytes to the 64-byte SHA-256 block. Both hashes are built-in ``sha2``
 calls, so signing stays in generated code with no Python worker. The pads are
-derived from the key once, on the driver.
+derived from the key once, on the Spark driver.
 """
 
 from __future__ import annotations

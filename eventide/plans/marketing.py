@@ -175,7 +175,7 @@ def evolve_raw_schema(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL restatement
 
 def _records(table: str) -> str:
     """One row per (source_id, event_timestamp): earliest delivery, then smallest path, then most complete."""

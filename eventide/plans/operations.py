@@ -146,7 +146,7 @@ def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     return late_report({STREAM_NAME[t]: read_in_stored_order(spark, base, t) for t in STREAM_ID}, "5 seconds")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL restatement
 
 _ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
@@ -291,7 +291,7 @@ FROM read_parquet('{{base}}/{table}.parquet', file_row_number = true)"""
 
 
 def late_event_report_sql(base: str) -> str:
-    """Reference SQL of ``late_event_report``; stored order needs the file's row numbers."""
+    """SQL restatement of ``late_event_report``; stored order needs the file's row numbers."""
     parts = [_LATE_ONE.format(name=STREAM_NAME[t], table=t).replace("{base}", base) for t in STREAM_ID]
     return f"""
 WITH l AS ({' UNION ALL '.join(parts)})

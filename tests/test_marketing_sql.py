@@ -1,4 +1,4 @@
-"""Marketing jobs agree with their reference SQL on the sf0.01 and odd tables."""
+"""Marketing jobs agree with their SQL restatement on the sf0.01 and odd tables."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Topic, ingest and operations jobs agree with their reference SQL."""
+"""Topic, ingest and operations jobs agree with their SQL restatement."""
 
 import os
 
