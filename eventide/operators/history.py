@@ -56,9 +56,20 @@ def attribute_history(leads: DataFrame, tracked: Sequence[str] = TRACKED_LEAD_FI
 def refresh_attribute_history(history: DataFrame, leads: DataFrame, new_records: DataFrame,
                               tracked: Sequence[str] = TRACKED_LEAD_FIELDS) -> DataFrame:
     """History after new records: leads they touch are rebuilt from all their records."""
-    touched = new_records.select("lead_id").distinct()
-    rebuilt = attribute_history(leads.join(touched, "lead_id", "left_semi"), tracked)
-    return history.join(touched, "lead_id", "left_anti").unionByName(rebuilt)
+    return refresh_touched(history, new_records.select("lead_id"), ["lead_id"],
+                           lambda keep: attribute_history(leads.join(keep, "lead_id", "left_semi"), tracked))
+
+
+def refresh_touched(current: DataFrame, new_keys: DataFrame, keys: Sequence[str], rebuild) -> DataFrame:
+    """Replace the rows of keys touched by new records with a rebuild of just those keys.
+
+    ``rebuild(touched)`` recomputes the output for the touched keys from all
+    of their records; untouched keys pass through an anti join. Because a
+    late record can change versions or steps before it, a touched key is
+    always rebuilt whole.
+    """
+    touched = new_keys.select(*keys).distinct()
+    return current.join(touched, list(keys), "left_anti").unionByName(rebuild(touched))
 
 
 def stage_history(activities: DataFrame) -> DataFrame:

@@ -138,7 +138,12 @@ def _prepare(df: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame) -> PipelineModel:
-    return scoring_pipeline().fit(_prepare(training))
+    """Fit the pipeline; the prepared rows are kept for the fit's repeated passes."""
+    prepared = _prepare(training).persist()
+    try:
+        return scoring_pipeline().fit(prepared)
+    finally:
+        prepared.unpersist()
 
 
 def score(model: PipelineModel, population: DataFrame, column: str = "score") -> DataFrame:

@@ -65,9 +65,37 @@ def merge_lead_records(spark: SparkSession, base: str) -> DataFrame:
     return I.merge_records(leads, I.stitch(spark, leads))
 
 
+HISTORY_FIRST_BUILD_BEFORE = dt.datetime(2026, 1, 1, tzinfo=UTC)
+
+
+def _built_then_refreshed(spark: SparkSession, job: str, tables: dict[str, DataFrame], build) -> DataFrame:
+    """Build from rows ingested before the cut, write it, then rebuild only the leads the later rows touch.
+
+    Each version is written to its own folder and the next is read from it.
+    The result equals a single build over all rows.
+    """
+    from eventide.functions.timefmt import ts_literal
+    from eventide.session import run_folder
+
+    folder = run_folder(spark, job)
+    cut = ts_literal(HISTORY_FIRST_BUILD_BEFORE)
+    build(*[t.where(F.col("_ingested_at") < cut) for t in tables.values()]).write.parquet(f"{folder}/v0")
+    new_keys = None
+    for t in tables.values():
+        k = t.where(F.col("_ingested_at") >= cut).select("lead_id")
+        new_keys = k if new_keys is None else new_keys.unionByName(k)
+    current = spark.read.parquet(f"{folder}/v0")
+    refreshed = H.refresh_touched(current, new_keys, ["lead_id"], lambda keep: build(
+        *[t.join(keep, "lead_id", "left_semi") for t in tables.values()]))
+    refreshed.write.parquet(f"{folder}/v1")
+    return spark.read.parquet(f"{folder}/v1")
+
+
 def lead_attribute_history(spark: SparkSession, base: str) -> DataFrame:
-    """Type 2 history of lead attributes."""
-    return H.attribute_history(_t(spark, base, "leads_raw"))
+    """Type 2 history of lead attributes, built and then refreshed for touched leads only."""
+    out = _built_then_refreshed(spark, "lead_attribute_history", {"leads_raw": _t(spark, base, "leads_raw")},
+                                H.attribute_history)
+    return out.select("lead_id", "valid_from", "valid_to", "is_current", *H.TRACKED_LEAD_FIELDS)
 
 
 def lead_stage_history(spark: SparkSession, base: str) -> DataFrame:
@@ -76,8 +104,11 @@ def lead_stage_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lead_journey(spark: SparkSession, base: str) -> DataFrame:
-    """Ordered timeline of every lead's activity and email events."""
-    return H.lead_journey(_t(spark, base, "activities_raw"), _t(spark, base, "email_events_raw"))
+    """Ordered timeline of every lead's events, built and then refreshed for touched leads only."""
+    tables = {t: _t(spark, base, t) for t in ("activities_raw", "email_events_raw")}
+    out = _built_then_refreshed(spark, "lead_journey", tables, H.lead_journey)
+    return out.select("lead_id", "step", "event_timestamp", "source_id", "source", "event_type", "campaign_id",
+                      "score_delta", "seconds_since_previous")
 
 
 def campaign_hierarchy(spark: SparkSession, base: str) -> DataFrame:
