@@ -3,9 +3,10 @@
 A row's lateness is the largest event time among the rows stored before it,
 minus its own event time. This is a running maximum over the whole table in
 stored order; a single global window would run in one task, so it is computed
-in two levels: rows are cut into fixed chunks of stored positions, each chunk
-is reduced to its maximum, a prefix maximum runs over the (few) chunks, and
-rows finish with a running maximum inside their own chunk.
+in levels: rows are cut into fixed chunks of stored positions, each chunk and
+each file is reduced to its maximum, prefix maxima run over a file's chunks
+and over the files (one row each), and rows finish with a running maximum
+inside their own chunk.
 """
 
 from __future__ import annotations
@@ -19,16 +20,25 @@ CHUNK_ROWS = 1 << 16
 
 
 def with_lateness(stored: DataFrame, ts: str = "event_time", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Adds ``lateness_seconds`` (null for the first row) to rows carrying ``_file`` and ``_row``."""
+    """Adds ``lateness_seconds`` (null for the first row) to rows carrying ``_file`` and ``_row``.
+
+    Three levels, each window over a bounded partition: rows inside their
+    chunk, chunks inside their file, and files in order (one row per file).
+    """
     df = stored.withColumn("_chunk", F.floor(F.col("_row") / F.lit(chunk_rows)))
     chunks = df.groupBy("_file", "_chunk").agg(F.max(ts).alias("_cmax"))
-    prior = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select("_file", "_chunk", F.max("_cmax").over(prior).alias("_before_chunk"))
+    files = chunks.groupBy("_file").agg(F.max("_cmax").alias("_fmax"))
+    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", F.max("_fmax").over(earlier_files).alias("_before_file"))
+    earlier_chunks = Window.partitionBy("_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_file", "_chunk", F.max("_cmax").over(earlier_chunks).alias("_before_chunk")).join(
+        files, "_file")
     local = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_before_row", F.max(ts).over(local)).join(chunks, ["_file", "_chunk"])
-    high = F.greatest("_before_chunk", "_before_row")
+    high = F.greatest("_before_file", "_before_chunk", "_before_row")
     lateness = (F.unix_micros(high) - F.unix_micros(F.col(ts))) / F.lit(1_000_000.0)
-    return df.withColumn("lateness_seconds", lateness).drop("_chunk", "_cmax", "_before_chunk", "_before_row")
+    return df.withColumn("lateness_seconds", lateness).drop(
+        "_chunk", "_cmax", "_before_file", "_before_chunk", "_before_row")
 
 
 def on_time(lateness_col: str = "lateness_seconds", delay: str = "5 seconds"):
