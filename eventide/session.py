@@ -34,6 +34,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """All jobs define days, hours and cutoffs in UTC; pin the session zone to it."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
+        spark.conf.set("spark.sql.session.timeZone", UTC)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the cluster.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.schemas import TABLES
+from eventide.session import ensure_utc
 
 
 def table_path(base: str, name: str) -> str:
@@ -17,7 +18,8 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema."""
+    """Batch read of one table with its declared schema (session zone pinned to UTC)."""
+    ensure_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
