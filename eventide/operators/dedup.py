@@ -1,6 +1,6 @@
 """Deduplication and latest-record selection.
 
-All three are one shuffle on the key. None collects a key's rows into one
+Each is one shuffle on the key. None collects a key's rows into one
 place: ``dropDuplicates`` and ``max_by`` aggregate partially on the map side,
 so a key holding a third of all rows still spreads its work over every task
 before the exchange.
@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 RAW_KEY = ("source_id", "event_timestamp")
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop redeliveries: rows equal in ``keys`` are copies, keep one."""
-    return df.dropDuplicates(list(keys))
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
