@@ -44,7 +44,11 @@ def add_audit_columns(df: DataFrame, pipeline_version: str, source_path: Column
 
 
 def land(messages: DataFrame, folder: str) -> None:
-    """Append payloads unchanged under ``source=<topic>/date=<UTC date>/hour=<UTC hour>``."""
+    """Append payloads unchanged under ``source=<topic>/date=<UTC date>/hour=<UTC hour>``.
+
+    No shuffle: payloads arrive roughly in time order, so each input task
+    touches few hour folders and writes its rows straight into them.
+    """
     messages.select(
         "value", "topic", "partition", "offset", "published_at",
         F.col("topic").alias("source"), F.to_date("published_at").alias("date"),
