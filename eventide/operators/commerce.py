@@ -342,26 +342,21 @@ def approx_unique_viewers(views: DataFrame, size: str = "1 hour", lg_k: int = 14
 def user_sessions(views: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions of each user's views, split by inactivity longer than ``gap``.
 
-    Spark's session window merges sessions inside each partition before the
-    shuffle, so a crawler account with a tenth of all views reaches the
-    exchange as a handful of partial sessions rather than as its raw rows.
+    Built with ``sequence.sessionize``: sessions are cut inside each user and
+    hour, then merged across hours per user, so a crawler account with a tenth
+    of all views is spread over its hours instead of sorted in one task. A gap
+    of exactly ``gap`` stays in the session.
     """
+    from eventide.operators.sequence import sessionize
+
     v = unique_views(views.where(F.col("user_id").isNotNull()), "user_id", "page_type", "event_time")
-    # A gap of exactly ``gap`` stays in the session: pad the window by one microsecond.
-    gap_us = seconds(gap) * 1_000_000 + 1
-    s = (
-        v.groupBy("user_id", F.session_window("event_time", f"{gap_us} microseconds").alias("s"))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("last_view"),
-            F.count(F.lit(1)).alias("views"),
-            F.count(F.when(F.col("page_type") == "product", 1)).alias("product_views"),
-        )
-    )
+    gap_s = seconds(gap)
+    s = sessionize(v, "user_id", "event_time", gap_s,
+                   {"product_views": (F.col("page_type") == "product").cast("bigint")})
     return s.select(
         "user_id", "session_start",
-        (F.col("last_view") + F.make_dt_interval(secs=F.lit(seconds(gap)))).alias("session_end"),
-        "views", "product_views",
+        (F.col("session_last") + F.make_dt_interval(secs=F.lit(gap_s))).alias("session_end"),
+        F.col("rows").alias("views"), F.col("product_views").cast("bigint").alias("product_views"),
     )
 
 

@@ -162,3 +162,33 @@ def as_of_totals(events: DataFrame, probes: DataFrame, key: Sequence[str], event
         else:
             results.append(F.greatest(pre, loc).alias(n))
     return out.select(*key, *[F.col("_probe." + c).alias(c) for c in probe_cols], *results)
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_s: int, sums: dict[str, object],
+               bucket_s: int = HOUR) -> DataFrame:
+    """Sessions per key: a gap longer than ``gap_s`` seconds starts a new session.
+
+    Rows are first cut into sessions inside each ``(key, bucket)``; those
+    partial sessions (start, last time, sums) are then merged per key in time
+    order wherever the gap between them is at most ``gap_s``. The per-key pass
+    sees one row per partial session, so a key with a huge share of the rows
+    is spread over its buckets. ``sums`` maps output names to columns summed
+    over a session. Returns ``key, session_start, session_last, rows`` and the sums.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_s)} SECONDS")
+    rows = _with_bucket(df.select(key, ts, *[(F.col(c) if isinstance(c, str) else c).alias(n)
+                                             for n, c in sums.items()]), ts, bucket_s)
+    in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
+    prev = F.lag(ts).over(in_bucket)
+    rows = rows.withColumn("_new", F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0))
+    rows = rows.withColumn("_sid", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = rows.groupBy(key, "_b", "_sid").agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("rows"),
+        *[F.sum(n).alias(n) for n in sums])
+    by_key = Window.partitionBy(key).orderBy("_start")
+    prev_last = F.max("_last").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("_new", F.when(prev_last.isNull() | (F.col("_start") > prev_last + gap), 1).otherwise(0))
+    parts = parts.withColumn("_gid", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy(key, "_gid").agg(
+        F.min("_start").alias("session_start"), F.max("_last").alias("session_last"),
+        F.sum("rows").alias("rows"), *[F.sum(n).alias(n) for n in sums]).drop("_gid")

@@ -89,3 +89,24 @@ def test_as_of_totals(spark, data):
         last = (g["ts"].iloc[-1].to_pydatetime(), g["id"].iloc[-1]) if len(g) else None
         got_last = None if got[pid][1] is None else (got[pid][1]["ts"], got[pid][1]["id"])
         assert (got[pid][0], got_last) == (total, last)
+
+
+def test_sessionize(data):
+    from eventide.operators.sequence import sessionize
+
+    df, pdf = data
+    got = sorted((r["k"], r["session_start"], r["session_last"], r["rows"], r["v"])
+                 for r in sessionize(df, "k", "ts", 90, {"v": "v"}, bucket_s=60).collect())
+    want = []
+    for k, g in pdf.sort_values(["k", "ts"]).groupby("k"):
+        cur = None
+        for row in g.itertuples():
+            t = row.ts.to_pydatetime()
+            if cur is not None and (t - cur[1]).total_seconds() <= 90:
+                cur = [cur[0], t, cur[2] + 1, cur[3] + row.v]
+            else:
+                if cur is not None:
+                    want.append((k, *cur))
+                cur = [t, t, 1, row.v]
+        want.append((k, *cur))
+    assert got == sorted(want)
