@@ -116,7 +116,8 @@ def commerce_dashboard_backfill(spark: SparkSession, base: str) -> DataFrame:
     The topic messages are decoded into typed streams (invalid ones
     quarantined), then each dashboard result is recomputed over the full
     history and written. Live processing continues from the same decoders
-    with ``eventide.streaming.commerce``. Returns rows and window range per result.
+    with ``eventide.streaming.dashboard.start_dashboard``. Returns rows and
+    window range per result.
     """
     root = run_folder(spark, "commerce_dashboard_backfill")
     decoded = T.decode_commerce(read_table(spark, base, "topic_messages")).persist()
