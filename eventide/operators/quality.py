@@ -226,3 +226,20 @@ def published_version(spark, root: str) -> str | None:
             return None
         raise
     return None if row is None else row[0]
+
+
+def stale_mart_alerts(checks: DataFrame) -> DataFrame:
+    """One alert per mart each time it turns stale (the check before it was fresh, or none)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("mart").orderBy("checked_at")
+    return checks.withColumn("_was", F.lag("stale").over(w)).where(
+        F.col("stale") & ~F.coalesce(F.col("_was"), F.lit(False))
+    ).select("mart", F.col("checked_at").alias("alert_at"), "last_success_at", "age_minutes")
+
+
+def backlog_alerts(report: DataFrame) -> DataFrame:
+    """Observations that raise a lag or dead-letter alert, with the reasons."""
+    reasons = F.array_compact(F.array(F.when(F.col("lag_alert"), F.lit("lag")),
+                                      F.when(F.col("dead_letter_alert"), F.lit("dead_letters"))))
+    return report.where(F.col("lag_alert") | F.col("dead_letter_alert")).withColumn("reasons", reasons)

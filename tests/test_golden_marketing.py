@@ -112,3 +112,18 @@ def test_raw_dedup_keeps_old_records_once(spark):
         ("k", day(5, 1)), ("old", dt.datetime(2024, 10, 1))]
     again = Q.dedupe_raw(Q.dedupe_raw(spark.createDataFrame(rows, LEADS_RAW))).count()
     assert again == 2
+
+
+def test_alerts_fire_on_entering_the_bad_state(spark):
+    checks = spark.createDataFrame([
+        ("m", dt.datetime(2026, 3, 2, 0, 0), False), ("m", dt.datetime(2026, 3, 2, 0, 15), True),
+        ("m", dt.datetime(2026, 3, 2, 0, 30), True), ("m", dt.datetime(2026, 3, 2, 0, 45), False),
+        ("m", dt.datetime(2026, 3, 2, 1, 0), True), ("n", dt.datetime(2026, 3, 2, 0, 0), True),
+    ], "mart string, checked_at timestamp, stale boolean").withColumn(
+        "last_success_at", F.lit(None).cast("timestamp")).withColumn("age_minutes", F.lit(None).cast("double"))
+    got = sorted((r["mart"], r["alert_at"]) for r in Q.stale_mart_alerts(checks).collect())
+    assert got == [("m", dt.datetime(2026, 3, 2, 0, 15)), ("m", dt.datetime(2026, 3, 2, 1, 0)),
+                   ("n", dt.datetime(2026, 3, 2, 0, 0))]
+    report = spark.createDataFrame([("g", 1, True, False), ("g", 2, False, True), ("g", 3, False, False)],
+                                   "consumer_group string, observed_at int, lag_alert boolean, dead_letter_alert boolean")
+    assert [r["reasons"] for r in Q.backlog_alerts(report).orderBy("observed_at").collect()] == [["lag"], ["dead_letters"]]
