@@ -4,8 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventide.plans.operations import WEBHOOK_KEY, WEBHOOK_RAW_COLUMNS, webhook_ingest_raw
-from eventide.schemas import STREAM_ID, TABLES, TOPIC_TABLE
+from eventide.plans.operations import WEBHOOK_KEY, webhook_ingest_raw
+from eventide.schemas import STREAM_ID, TABLES
 from eventide.session import run_folder
 from eventide.sources import topics as T
 from eventide.sources.tables import read_table
