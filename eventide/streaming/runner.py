@@ -41,3 +41,18 @@ def run_to_parquet(df: DataFrame, path: str, checkpoint: str, mode: str = "appen
     query = start_to_parquet(df, path, checkpoint, mode)
     query.awaitTermination()
     return query
+
+
+def start_to_sink(df: DataFrame, fmt: str, checkpoint: str, options: dict[str, str] | None = None,
+                  mode: str = "append", processing_time: str | None = None,
+                  name: str | None = None) -> StreamingQuery:
+    """Start ``df`` into any built-in sink: ``parquet`` (with a ``path`` option),
+    ``console``, ``memory`` (needs ``name``) or ``kafka`` (``topic``/``value``
+    columns and ``kafka.bootstrap.servers``; needs the Kafka connector)."""
+    writer = df.writeStream.outputMode(mode).format(fmt).option("checkpointLocation", checkpoint)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
