@@ -94,6 +94,24 @@ def stitch(spark: SparkSession, leads: DataFrame, max_rounds: int = MAX_ROUNDS)
     return comp.select(F.col("node").alias("lead_id"), F.col("component").alias("person_id"))
 
 
+def merged_persons(spark: SparkSession, earlier: DataFrame, all_leads: DataFrame) -> DataFrame:
+    """Persons that new records formed by joining two or more earlier persons.
+
+    Stitches the earlier records and all records, and keeps each current
+    person whose leads belonged to more than one earlier person; their
+    journeys and golden records must be rebuilt. Returns the current person,
+    the earlier person ids it absorbed (sorted) and its lead count.
+    """
+    before = stitch(spark, earlier).withColumnRenamed("person_id", "earlier_person_id")
+    now = stitch(spark, all_leads)
+    j = now.join(before, "lead_id", "left")
+    g = j.groupBy("person_id").agg(
+        F.array_sort(F.collect_set("earlier_person_id")).alias("earlier_person_ids"),
+        F.count(F.lit(1)).alias("leads"),
+    )
+    return g.where(F.size("earlier_person_ids") >= 2)
+
+
 MERGED_FIELDS = ("name", "email", "phone", "company", "segment", "channel")
 
 

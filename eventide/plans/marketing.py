@@ -25,6 +25,7 @@ RECENCY_AS_OF = dt.datetime(2026, 3, 2, tzinfo=UTC)
 INCREMENT_SINCE = dt.datetime(2026, 2, 1, tzinfo=UTC)
 INCREMENT_UNTIL = dt.datetime(2026, 2, 15, tzinfo=UTC)
 MQL_THRESHOLD = 100
+HISTORY_FIRST_BUILD_BEFORE = dt.datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -59,15 +60,21 @@ def stitch_lead_identities(spark: SparkSession, base: str) -> DataFrame:
     return persons(spark, base)
 
 
+def identity_merge_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Persons formed by merging earlier persons once rows ingested from 2026-01-01 arrive."""
+    from eventide.functions.timefmt import ts_literal
+
+    leads = _t(spark, base, "leads_raw")
+    earlier = leads.where(F.col("_ingested_at") < ts_literal(HISTORY_FIRST_BUILD_BEFORE))
+    return I.merged_persons(spark, earlier, leads)
+
+
 def merge_lead_records(spark: SparkSession, base: str) -> DataFrame:
     """One golden record per person."""
     leads = _t(spark, base, "leads_raw")
     return I.merge_records(leads, I.stitch(spark, leads))
 
 
-HISTORY_FIRST_BUILD_BEFORE = dt.datetime(2026, 1, 1, tzinfo=UTC)
-
-
 def _built_then_refreshed(spark: SparkSession, job: str, tables: dict[str, DataFrame], build) -> DataFrame:
     """Build from rows ingested before the cut, write it, then rebuild only the leads the later rows touch.
 
@@ -546,3 +553,28 @@ SELECT ids.lead_id, p.person_id, cur.x.email AS email, cur.x.company AS company,
 FROM ids LEFT JOIN p USING (lead_id) LEFT JOIN cur USING (lead_id) LEFT JOIN t USING (lead_id)
 LEFT JOIN a USING (lead_id) LEFT JOIN e USING (lead_id)
 """
+
+
+def _stitch_sql(where: str) -> str:
+    keys = _CONTACT_KEYS.replace("FROM leads_raw", f"FROM leads_raw WHERE {where} AND").replace(
+        "WHERE " + where + " AND\n   WHERE", "WHERE " + where + " AND")
+    return f"""
+WITH RECURSIVE {keys.strip()},
+edges AS (
+  SELECT DISTINCT a.lead_id AS src, b.lead_id AS dst FROM keys a JOIN keys b
+    ON a.kind = b.kind AND a.value = b.value AND a.lead_id <> b.lead_id),
+reach(lead_id, other) AS (
+  SELECT DISTINCT lead_id, lead_id FROM leads_raw WHERE {where} AND lead_id IS NOT NULL
+  UNION
+  SELECT r.lead_id, e.dst FROM reach r JOIN edges e ON r.other = e.src)
+SELECT lead_id, min(other) AS person_id FROM reach GROUP BY 1
+"""
+
+
+IDENTITY_MERGE_IMPACT_SQL = f"""
+WITH before AS ({_stitch_sql("_ingested_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'")}),
+now AS ({_stitch_sql("true")}),
+j AS (SELECT now.person_id, before.person_id AS earlier FROM now LEFT JOIN before USING (lead_id))
+SELECT person_id, list_sort(list_distinct(list(earlier))) AS earlier_person_ids, CAST(count(*) AS BIGINT) AS leads
+FROM j GROUP BY 1 HAVING count(DISTINCT earlier) >= 2
+"""

@@ -11,6 +11,7 @@ CASES = [
     ("canonicalize_lead_fields", P.CANONICALIZE_LEAD_FIELDS_SQL),
     ("exact_identity_matches", P.EXACT_IDENTITY_MATCHES_SQL),
     ("stitch_lead_identities", P.STITCH_LEAD_IDENTITIES_SQL),
+    ("identity_merge_impact", P.IDENTITY_MERGE_IMPACT_SQL),
     ("merge_lead_records", P.MERGE_LEAD_RECORDS_SQL),
     ("lead_attribute_history", P.LEAD_ATTRIBUTE_HISTORY_SQL),
     ("lead_stage_history", P.LEAD_STAGE_HISTORY_SQL),
