@@ -127,3 +127,16 @@ def test_alerts_fire_on_entering_the_bad_state(spark):
     report = spark.createDataFrame([("g", 1, True, False), ("g", 2, False, True), ("g", 3, False, False)],
                                    "consumer_group string, observed_at int, lag_alert boolean, dead_letter_alert boolean")
     assert [r["reasons"] for r in Q.backlog_alerts(report).orderBy("observed_at").collect()] == [["lag"], ["dead_letters"]]
+
+
+def test_a_bridging_lead_merges_two_earlier_persons(spark):
+    # Made-up contact details for the test.
+    rows = [lead_row("a", day(1), 1, email="a@x.example", ingested=day(1)),
+            lead_row("b", day(1), 2, phone="555 123 4567", ingested=day(1)),
+            lead_row("c", day(1), 4, email="z@x.example", ingested=day(1)),
+            lead_row("d", day(9), 3, email="A@x.example", phone="5551234567", ingested=day(9)),
+            lead_row("e", day(9), 5, email="z@x.example", ingested=day(9))]
+    leads = spark.createDataFrame(rows, LEADS_RAW)
+    earlier = leads.where(F.col("_ingested_at") < F.lit(day(5)))
+    got = [(r["person_id"], r["earlier_person_ids"], r["leads"]) for r in I.merged_persons(spark, earlier, leads).collect()]
+    assert got == [(1, [1, 2], 3)]
