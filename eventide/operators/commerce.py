@@ -456,3 +456,38 @@ def commerce_funnel(views: DataFrame, cart: DataFrame, orders: DataFrame, produc
         *[F.sum(k).cast("bigint").alias(k) for k in ("product_views", "cart_adds", "placed_orders")])
     return counts.withColumn("view_to_cart_rate", safe_ratio(F.col("cart_adds"), F.col("product_views"))).withColumn(
         "cart_to_order_rate", safe_ratio(F.col("placed_orders"), F.col("cart_adds")))
+
+
+def session_conversion(views: DataFrame, orders: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Per category: sessions with a product view in it, and those converted by an order.
+
+    Sessions are those of ``user_sessions``. A session converts in a category
+    when its user placed an order of a product the session viewed in that
+    category, between the session start and its end (last view + gap).
+    Session rows are spread over the days the session spans and orders are
+    keyed by their day, so each order only meets the sessions overlapping it.
+    """
+    from eventide.operators.sequence import DAY, session_of_rows
+
+    gap_s = seconds(gap)
+    v = unique_views(views.where(F.col("user_id").isNotNull()), "user_id", "product_id", "category", "page_type",
+                     "event_time")
+    s = session_of_rows(v, "user_id", "event_time", gap_s).withColumn(
+        "session_end", F.col("session_last") + F.make_dt_interval(secs=F.lit(gap_s)))
+    viewed = s.where(F.col("page_type") == "product").select(
+        "user_id", "session_start", "session_end", "product_id", "category").distinct()
+    days = F.sequence(period_start(F.col("session_start"), DAY), period_start(F.col("session_end"), DAY),
+                      F.expr("INTERVAL 1 DAY"))
+    spread = viewed.withColumn("day", F.explode(days))
+    o = unique_orders(placed(orders).where(F.col("user_id").isNotNull()), "user_id", "product_id", "event_time")
+    o = o.select(F.col("user_id").alias("o_user"), F.col("product_id").alias("o_product"),
+                 F.col("event_time").alias("o_time"), period_start(F.col("event_time"), DAY).alias("o_day"))
+    cond = ((spread.user_id == o.o_user) & (spread.product_id == o.o_product) & (spread.day == o.o_day)
+            & (o.o_time >= spread.session_start) & (o.o_time <= spread.session_end))
+    converted = spread.join(o, cond, "left_semi").select("user_id", "session_start", "category").distinct()
+    sessions = viewed.select("user_id", "session_start", "category").distinct()
+    tagged = sessions.select("category", F.lit(1).alias("s"), F.lit(0).alias("c")).unionByName(
+        converted.select("category", F.lit(0).alias("s"), F.lit(1).alias("c")))
+    counts = tagged.groupBy("category").agg(F.sum("s").cast("bigint").alias("sessions"),
+                                            F.sum("c").cast("bigint").alias("converted_sessions"))
+    return counts.withColumn("conversion_rate", safe_ratio(F.col("converted_sessions"), F.col("sessions")))

@@ -192,3 +192,22 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_s: int, sums: dict[str, obj
     return parts.groupBy(key, "_gid").agg(
         F.min("_start").alias("session_start"), F.max("_last").alias("session_last"),
         F.sum("rows").alias("rows"), *[F.sum(n).alias(n) for n in sums]).drop("_gid")
+
+
+def session_of_rows(df: DataFrame, key: str, ts: str, gap_s: int, bucket_s: int = HOUR) -> DataFrame:
+    """Every row with the ``session_start`` and ``session_last`` of its session (see ``sessionize``)."""
+    gap = F.expr(f"INTERVAL {int(gap_s)} SECONDS")
+    rows = _with_bucket(df, ts, bucket_s)
+    in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
+    prev = F.lag(ts).over(in_bucket)
+    rows = rows.withColumn("_new", F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0))
+    rows = rows.withColumn("_sid", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = rows.groupBy(key, "_b", "_sid").agg(F.min(ts).alias("_start"), F.max(ts).alias("_last"))
+    by_key = Window.partitionBy(key).orderBy("_start")
+    prev_last = F.max("_last").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("_n", F.when(prev_last.isNull() | (F.col("_start") > prev_last + gap), 1).otherwise(0))
+    parts = parts.withColumn("_gid", F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    per_gid = Window.partitionBy(key, "_gid")
+    parts = parts.select(key, "_b", "_sid", F.min("_start").over(per_gid).alias("session_start"),
+                         F.max("_last").over(per_gid).alias("session_last"))
+    return rows.join(parts, [key, "_b", "_sid"]).drop("_b", "_sid", "_new")

@@ -131,6 +131,11 @@ def commerce_funnel_hourly(spark: SparkSession, base: str) -> DataFrame:
                              read_table(spark, base, "shop_products"), "1 hour")
 
 
+def session_conversion_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Share of page-view sessions per category that end with an order of a viewed product."""
+    return C.session_conversion(_views(spark, base), _orders(spark, base), "30 minutes")
+
+
 def live_order_feed(spark: SparkSession, base: str) -> DataFrame:
     """The order feed, one row per order, all statuses."""
     return C.live_orders(_orders(spark, base))
@@ -357,3 +362,24 @@ LEFT JOIN v ON v.w = k.w AND v.category IS NOT DISTINCT FROM k.category
 LEFT JOIN a ON a.w = k.w AND a.category IS NOT DISTINCT FROM k.category
 LEFT JOIN o ON o.w = k.w AND o.category IS NOT DISTINCT FROM k.category
 """
+
+SESSION_CONVERSION_BY_CATEGORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (view_id) *, make_timestamp(epoch_us(event_time)) AS t FROM shop_views
+           WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 minute THEN 1 ELSE 0 END AS s
+      FROM v WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+ss AS (SELECT *, min(t) OVER (PARTITION BY user_id, sid) AS st,
+              max(t) OVER (PARTITION BY user_id, sid) + INTERVAL 30 minute AS en FROM n),
+viewed AS (SELECT DISTINCT user_id, st, en, product_id, category FROM ss WHERE page_type = 'product'),
+o AS (SELECT DISTINCT ON (order_id) *, make_timestamp(epoch_us(event_time)) AS t FROM shop_orders
+      WHERE status = 'placed' AND user_id IS NOT NULL),
+sess AS (SELECT DISTINCT user_id, st, category FROM viewed),
+conv AS (SELECT DISTINCT user_id, st, category FROM viewed vw
+         WHERE EXISTS (SELECT 1 FROM o WHERE o.user_id = vw.user_id AND o.product_id = vw.product_id
+                       AND o.t BETWEEN vw.st AND vw.en))
+SELECT s.category, CAST(count(*) AS BIGINT) AS sessions, CAST(count(c.user_id) AS BIGINT) AS converted_sessions,
+       count(c.user_id)::DOUBLE / count(*) AS conversion_rate
+FROM sess s LEFT JOIN conv c ON c.user_id = s.user_id AND c.st = s.st AND c.category IS NOT DISTINCT FROM s.category
+GROUP BY s.category
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("revenue_anomalies", P.REVENUE_ANOMALIES_SQL),
     ("live_order_feed", P.LIVE_ORDER_FEED_SQL),
     ("commerce_funnel_hourly", P.COMMERCE_FUNNEL_HOURLY_SQL),
+    ("session_conversion_by_category", P.SESSION_CONVERSION_BY_CATEGORY_SQL),
 ]
 
 

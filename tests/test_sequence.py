@@ -110,3 +110,25 @@ def test_sessionize(data):
                 cur = [t, t, 1, row.v]
         want.append((k, *cur))
     assert got == sorted(want)
+
+
+def test_session_of_rows(data):
+    from eventide.operators.sequence import session_of_rows
+
+    df, pdf = data
+    got = {r["id"]: (r["session_start"], r["session_last"])
+           for r in session_of_rows(df, "k", "ts", 90, bucket_s=60).collect()}
+    want = {}
+    for _, g in pdf.sort_values(["k", "ts", "id"]).groupby("k"):
+        sessions, cur = [], []
+        for row in g.itertuples():
+            t = row.ts.to_pydatetime()
+            if cur and (t - cur[-1][1]).total_seconds() > 90:
+                sessions.append(cur)
+                cur = []
+            cur.append((row.id, t))
+        sessions.append(cur)
+        for sess in sessions:
+            for i, _ in sess:
+                want[i] = (sess[0][1], max(t for _, t in sess))
+    assert got == want
