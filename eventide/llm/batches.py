@@ -48,3 +48,19 @@ def map_rows(df: DataFrame, columns: dict[str, str], start: Callable, rows: int
                 )
 
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+
+
+def keep_rows(df: DataFrame, column: str, start: Callable, rows: int = 256) -> DataFrame:
+    """Rows of ``df``, with all their columns, for which the function that ``start()`` returns says so.
+
+    It gets the values of ``column`` as a list, strings as UTF-8, and returns as many booleans.
+    """
+
+    def run(batches):
+        work = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                yield part.filter(pa.array(work(part.column(column).cast(pa.binary()).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

@@ -12,14 +12,14 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import id_and_text, map_rows
+from eventide.llm.batches import id_and_text, keep_rows, map_rows
 from eventide.sources.tables import table_path
 
 BUCKETS = 1 << 18
@@ -131,6 +131,26 @@ def train_on_labels(docs: DataFrame, graded: DataFrame, n_grades: int, limit: in
     return fit([r[2] for r in rows], [r[1] for r in rows], n_grades)
 
 
+def scorer(model: GradeModel) -> Callable[[bytes | None], float]:
+    """A function that scores texts and remembers the weights of words."""
+    known: dict[str, dict[int, float]] = {}
+
+    def weights(word: str) -> dict[int, float]:
+        if word not in known:
+            if len(known) >= CACHED_WORDS:
+                known.clear()
+            known[word] = {b: w for b in buckets(word) if (w := model.weights.get(b))}
+        return known[word]
+
+    def score(text: bytes | None) -> float:
+        found: dict[int, float] = {}
+        for word in words(text):
+            found |= weights(word)
+        return math.fsum(found.values())
+
+    return score
+
+
 COLUMNS = {"doc_id": "bigint", "score": "double", "expected_grade": "double", "chance": "double", "kept": "boolean"}
 
 
@@ -144,20 +164,7 @@ def grade(docs: DataFrame, model: GradeModel, least_grade: int, min_chance: floa
     thresholds = np.array(model.thresholds)
 
     def start():
-        known: dict[str, dict[int, float]] = {}
-
-        def weights(word: str) -> dict[int, float]:
-            if word not in known:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                known[word] = {b: w for b in buckets(word) if (w := model.weights.get(b))}
-            return known[word]
-
-        def score(text: bytes | None) -> float:
-            found: dict[int, float] = {}
-            for word in words(text):
-                found |= weights(word)
-            return math.fsum(found.values())
+        score = scorer(model)
 
         def work(ids, texts):
             scores = np.array([score(t) for t in texts])
@@ -170,6 +177,18 @@ def grade(docs: DataFrame, model: GradeModel, least_grade: int, min_chance: floa
     return map_rows(id_and_text(docs, id_col, text_col), COLUMNS, start)
 
 
+def keep_graded(docs: DataFrame, model: GradeModel, least_grade: int, min_chance: float = MIN_CHANCE,
+                text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``grade`` would mark as kept, with all their columns."""
+    threshold = np.array(model.thresholds[least_grade - 1 : least_grade])
+
+    def start():
+        score = scorer(model)
+        return lambda texts: chance_above(np.array([score(t) for t in texts]), threshold)[:, 0] >= min_chance
+
+    return keep_rows(docs, text_col, start)
+
+
 #: Grades that the labels of documents stand for: toxic, poor, good.
 GOOD = 2
 
@@ -180,8 +199,12 @@ def label_grades(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", value.alias("grade"))
 
 
-def graded_documents(spark: SparkSession, base: str, docs: DataFrame | None = None) -> DataFrame:
-    """Grade all documents (or ``docs``) by a model fitted on the labelled ones."""
-    known = spark.read.parquet(table_path(base, "documents"))
-    model = train_on_labels(known, label_grades(spark.read.parquet(table_path(base, "labels"))), GOOD + 1)
-    return grade(known if docs is None else docs, model, GOOD)
+def document_model(spark: SparkSession, base: str) -> GradeModel:
+    """The model fitted on the labelled documents below ``base``."""
+    grades = label_grades(spark.read.parquet(table_path(base, "labels")))
+    return train_on_labels(spark.read.parquet(table_path(base, "documents")), grades, GOOD + 1)
+
+
+def graded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Expected grade of every document, and whether it is likely good."""
+    return grade(spark.read.parquet(table_path(base, "documents")), document_model(spark, base), GOOD)

@@ -95,6 +95,14 @@ def plan_mix(docs: DataFrame, folder: str, weights: tuple[float, ...] = WEIGHTS,
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), moments.alias("moments"))
 
 
+def mix_documents(docs: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``docs`` in training order: each as often as the mix takes it, sorted by the moments it is due."""
+    plan = plan_mix(docs, folder).where(F.size("moments") > 0).dropDuplicates(["doc_id"])
+    plan = plan.select(F.col("doc_id").alias("planned_id"), "moments")
+    rows = docs.select(F.struct("*").alias("row")).join(plan, F.col("row.doc_id").eqNullSafe(F.col("planned_id")))
+    return rows.select("row", F.explode("moments").alias("at")).orderBy("at", "row.doc_id").select("row.*")
+
+
 def training_mix(spark: SparkSession, base: str) -> DataFrame:
     """The training mix of all documents, sorted by the moment each is first taken; those never taken come last."""
     plan = plan_mix(spark.read.parquet(table_path(base, "documents")), run_folder(spark, "mix"))

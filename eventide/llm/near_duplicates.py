@@ -172,6 +172,12 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     return connected_components(spark, ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def drop_near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group, with all their columns."""
+    kept = link_documents(docs, folder).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that each document belongs to; one of each group is kept."""
     return link_documents(spark.read.parquet(table_path(base, "documents")), run_folder(spark, "near-duplicates"))

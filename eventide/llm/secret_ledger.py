@@ -90,6 +90,16 @@ def update_ledger(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, v
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).where(F.col("rules") == version)
 
 
+def spans_by_text(docs: DataFrame, ledger: str, rules: tuple[Rule, ...], version: int, id_col: str, text_col: str) -> DataFrame:
+    """``(blob, secrets)`` for the texts of ``docs`` and of earlier runs that hold secrets."""
+    kinds = F.array(*[F.lit(r.kind) for r in rules])
+    found = update_ledger(docs, ledger, rules, version, id_col, text_col).where("kind is not null").distinct()
+    span = F.struct("start", F.array_position(kinds, F.col("kind")).alias("rank"), "end", "kind")
+    found = found.groupBy("blob").agg(F.array_sort(F.collect_list(span)).alias("found"))
+    return found.select("blob", F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
+                                                                        s["end"].alias("end"))).alias("secrets"))
+
+
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, version: int = RULES_VERSION,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, secrets)`` for every row of ``docs``, with ``secrets`` an array of kind, start and end.
@@ -98,14 +108,10 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     of ``rules``; without findings the array is empty. Null texts count as
     empty, repeated rows are answered one by one, other columns are ignored.
     """
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
-    found = update_ledger(docs, ledger, rules, version, id_col, text_col).where("kind is not null").distinct()
-    span = F.struct("start", F.array_position(kinds, F.col("kind")).alias("rank"), "end", "kind")
-    found = found.groupBy("blob").agg(F.array_sort(F.collect_list(span)).alias("found"))
-    spans = F.transform(F.coalesce("found", F.array().cast(found.schema["found"].dataType)),
-                        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    found = spans_by_text(docs, ledger, rules, version, id_col, text_col)
+    none = F.array().cast(found.schema["secrets"].dataType)
     return address(docs, id_col, text_col).select("doc_id", "blob").join(found, "blob", "left").select(
-        "doc_id", spans.alias("secrets"))
+        "doc_id", F.coalesce("secrets", none).alias("secrets"))
 
 
 def join_spans(spans: Column) -> Column:
@@ -126,6 +132,17 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
+def redact_documents(docs: DataFrame, ledger: str, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """The rows and columns of ``docs``, with secrets marked out of the texts and ``length_col`` brought up to date."""
+    found = spans_by_text(docs, ledger, RULES, RULES_VERSION, "doc_id", text_col)
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("blob"))
+    clean = F.when(F.col("secrets").isNotNull(), redact(F.col(f"row.{text_col}"), F.col("secrets"))).otherwise(F.col(f"row.{text_col}"))
+    rows = rows.join(found, "blob", "left").select("row", "secrets", clean.alias("clean"))
+    new = {text_col: F.col("clean"), length_col: F.when(F.col("secrets").isNotNull(), F.length("clean").cast("bigint"))
+           .otherwise(F.col(f"row.{length_col}")) if length_col in docs.columns else None}
+    return rows.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
 def secret_scan(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of the base findings, and all spans.
 
