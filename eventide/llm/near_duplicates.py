@@ -6,9 +6,10 @@ every pair of one from each forms the key of a table. Documents that share a
 key are candidates; each link is confirmed on the texts' full shingle sets.
 
 A group of copies never expands into its pairs. Equal sets are one node. In a
-table's bucket every node is compared with one hub only, and after connected
-components have been taken, nodes outside the bucket's largest component are
-compared with the rest of the bucket, so no link between components is missed.
+table's bucket every node is compared with one hub only. Where a bucket still
+holds several connected components after that, an exact filter on the rarest
+shingles of its nodes finds all further pairs that can be similar, so no link
+between components is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import hashlib
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import id_and_text, map_rows
@@ -105,6 +106,42 @@ def size_allows(a: str, b: str) -> F.Column:
     return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
 
 
+def rare_shingles(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(key, node, size, part, at)``: the shingles that a node must share one of with any node it is similar to.
+
+    With shingles sorted from the rarest to the most common, two similar sets
+    meet within the first ``100 - SIMILAR`` % of each, and what follows their
+    first common shingle, ``at``, limits what they can share. A passage that
+    many documents hold comes late in this order and so makes no candidates of them.
+    """
+    hashed = lambda ids, found: [ids, [[xxhash.xxh3_64_intdigest(b" ".join(s)) - (1 << 63) for s in shingles(t)] for t in found]]
+    sets = map_rows(texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"),
+                    {"node": "bigint", "keys": "array<bigint>"}, lambda: hashed)
+    said = sets.select("node", F.explode("keys").alias("key"))
+    shared = said.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    said = said.join(shared, "key").join(nodes, "node")
+    # Shingles of one node only come first; they can't be shared, so they only take up places.
+    of_node = Window.partitionBy("node")  # the words of one text
+    at = F.col("size") - F.count(F.lit(1)).over(of_node) + F.row_number().over(of_node.orderBy("n", "key")) - 1
+    return said.withColumn("at", at).where(100 * F.col("at") <= (100 - SIMILAR) * F.col("size")).select(
+        "key", "node", "size", "part", "at")
+
+
+def pairs_across(rows: DataFrame) -> DataFrame:
+    """Distinct pairs of nodes that share a key, lie in different components and can be similar.
+
+    Nodes of the key's largest component aren't compared with each other, so a large group of copies costs no pairs.
+    """
+    counts = rows.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("top"), F.count(F.lit(1)).alias("parts"))
+    rows = rows.join(largest.where("parts > 1").select("key", F.col("top.part").alias("main")), "key")
+    outside = rows.where("part <> main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("node", "size", "part", "at")])
+    common = F.least(F.col("x_size") - F.col("x_at"), F.col("size") - F.col("at"))
+    possible = (100 + SIMILAR) * common >= SIMILAR * (F.col("x_size") + F.col("size"))
+    pairs = outside.join(rows, "key").where((F.col("x_part") != F.col("part")) & possible)
+    return pairs.select(F.greatest("x_node", "node").alias("a"), F.least("x_node", "node").alias("b")).distinct()
+
+
 def link_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row; tables between the steps go below ``folder``.
 
@@ -143,18 +180,13 @@ def link_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
     links = store(confirm(tried, texts), "hub_links")
     parts = store(components(spark, links), "hub_components")
 
-    # Buckets that still hold several components: compare all outside the largest with the rest.
+    # Nodes that share a bucket across components: find every further similar pair by their rarest shingles.
     placed = members.select("key", "node", "size").join(parts, "node", "left").select(
         "key", "node", "size", F.coalesce("component", "node").alias("part"))
-    counts = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("top"), F.count(F.lit(1)).alias("parts"))
-    placed = store(placed.join(largest.where("parts > 1").select("key", "top.part"
-                   ).withColumnRenamed("part", "main"), "key"), "split_buckets")
-    outside = placed.where("part <> main").select("key", F.col("node").alias("x"), F.col("size").alias("x_size"),
-                                                  F.col("part").alias("x_part"))
-    rest = outside.join(placed, "key").where((F.col("x_part") != F.col("part")) & size_allows("x_size", "size"))
-    rest = rest.select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct()
-    rest = store(rest.join(tried, ["a", "b"], "left_anti"), "other_pairs")
+    several = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    open_nodes = store(placed.join(several, "key").select("node", "size", "part").distinct(), "open_nodes")
+    rare = store(rare_shingles(open_nodes, texts), "rare_shingles")
+    rest = store(pairs_across(rare).join(tried, ["a", "b"], "left_anti"), "other_pairs")
     links = links.unionByName(store(confirm(rest, texts), "other_links"))
     parts = store(components(spark, links), "components")
 
