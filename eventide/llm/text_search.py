@@ -26,14 +26,16 @@ from eventide.session import run_folder
 from eventide.sources.tables import table_path
 
 TERM = re.compile(rb"[a-z0-9\x80-\xff]+")
-POSTING = np.dtype([("doc", "<i8"), ("count", "<u4"), ("length", "<u4")])
+#: A shard's documents, sorted by id, stand under the empty term; postings name them by their row.
+DOCUMENT = np.dtype([("doc", "<i8"), ("length", "<u4")])
+POSTING = np.dtype([("row", "<u2"), ("count", "<u4")])
 BLOCK = np.dtype([("count", "<u4"), ("length", "<u4")])
 INDEX_SCHEMA = "shard bigint, term binary, n_docs bigint, n_words bigint, postings binary, blocks binary"
 BLOCK_POSTINGS = 64
-SHARD_DOCUMENTS = 8192
+SHARD_DOCUMENTS = 8192  # under 65,536, the rows that a posting can name
 SHARD_BYTES = 32 << 20
 #: Queries that one task answers on one shard.
-QUERY_BLOCK = 256
+QUERY_BLOCK = 2048
 #: Words that a document stands for when it is the query: those with the largest weights over its whole text.
 QUERY_TERMS = 32
 TOP = 10
@@ -46,38 +48,42 @@ def terms(text: bytes | None) -> Counter:
 
 def build_shard(shard: int, ids: list[int], texts: list[bytes | None]) -> pa.RecordBatch:
     """Postings of every term of some documents: ``shard, term, n_docs, n_words, postings, blocks``."""
-    number: dict[bytes, int] = {}
-    term, count, lengths, sizes = [], [], [], []
     order = sorted(range(len(ids)), key=ids.__getitem__)
-    for k in order:
+    number: dict[bytes, int] = {}
+    term, count, sizes = [], [], []
+    documents = np.empty(len(ids), DOCUMENT)
+    documents["doc"] = [ids[k] for k in order]
+    for row, k in enumerate(order):
         found = terms(texts[k])
         term += [number.setdefault(t, len(number)) for t in found]
         count += found.values()
         sizes.append(len(found))
-        lengths.append(found.total())
+        documents["length"][row] = found.total()
+    term = np.array(term, np.int64)
     postings = np.empty(len(term), POSTING)
-    postings["doc"] = np.repeat(np.array([ids[k] for k in order], np.int64), sizes)
-    postings["length"] = np.repeat(np.array(lengths, np.int64), sizes)
+    postings["row"] = np.repeat(np.arange(len(ids)), sizes)
     postings["count"] = count
-    term = np.array(term, np.int64)
     postings = postings[np.argsort(term, kind="stable")]
     n_docs = np.bincount(term, minlength=len(number))
-    ends = np.cumsum(n_docs)
+    n_words = np.bincount(term, count, len(number)).astype(np.int64)
     n_blocks = -(-n_docs // BLOCK_POSTINGS)
-    begun = np.cumsum(n_blocks) - n_blocks
-    starts = np.repeat(ends - n_docs, n_blocks) + (np.arange(n_blocks.sum()) - np.repeat(begun, n_blocks)) * BLOCK_POSTINGS
+    inside = np.arange(n_blocks.sum()) - np.repeat(np.cumsum(n_blocks) - n_blocks, n_blocks)
+    starts = np.repeat(np.cumsum(n_docs) - n_docs, n_blocks) + inside * BLOCK_POSTINGS
     blocks = np.empty(len(starts), BLOCK)
     if len(starts):
         blocks["count"] = np.maximum.reduceat(postings["count"], starts)
-        blocks["length"] = np.minimum.reduceat(postings["length"], starts)
+        blocks["length"] = np.minimum.reduceat(documents["length"][postings["row"]], starts)
 
-    def binary(data: np.ndarray, each: np.ndarray) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(each)]) * data.dtype.itemsize
-        return pa.Array.from_buffers(pa.binary(), len(each), [None, pa.py_buffer(offsets.astype("<i4")), pa.py_buffer(data)])
+    def binary(data: bytes, sizes: np.ndarray) -> pa.Array:
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("<i4")
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
+    first = lambda value, rest: np.concatenate([[value], rest])
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(number), shard, np.int64)), pa.array(list(number), pa.binary()), pa.array(n_docs.astype(np.int64)),
-         pa.array(np.bincount(term, count, len(number)).astype(np.int64)), binary(postings, n_docs), binary(blocks, n_blocks)],
+        [pa.array(np.full(len(number) + 1, shard, np.int64)), pa.array([b"", *number], pa.binary()),
+         pa.array(first(len(ids), n_docs)), pa.array(first(n_words.sum(), n_words)),
+         binary(documents.tobytes() + postings.tobytes(), first(documents.nbytes, n_docs * POSTING.itemsize)),
+         binary(blocks.tobytes(), first(0, n_blocks * BLOCK.itemsize))],
         names=["shard", "term", "n_docs", "n_words", "postings", "blocks"])
 
 
@@ -113,11 +119,12 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
 class PostingList:
     """A term's postings in one shard, with a place that only moves on."""
 
-    def __init__(self, postings: bytes, blocks: bytes, weight: float, mean_length: float):
+    def __init__(self, postings: bytes, blocks: bytes, weight: float, lengths: np.ndarray, mean_length: float):
         rows, bounds = np.frombuffer(postings, POSTING), np.frombuffer(blocks, BLOCK)
-        score = lambda x: (weight * (K1 + 1) * x["count"] / (x["count"] + K1 * (1 - B + B * x["length"] / mean_length))).tolist()
-        self.docs, self.scores, self.bounds = rows["doc"].tolist(), score(rows), score(bounds)
-        self.most, self.at = max(self.bounds), 0
+        score = lambda count, length: (weight * (K1 + 1) * count / (count + K1 * (1 - B + B * length / mean_length))).tolist()
+        self.docs, self.scores = rows["row"].tolist(), score(rows["count"], lengths[rows["row"]])
+        self.bounds, self.at = score(bounds["count"], bounds["length"]), 0
+        self.most = max(self.bounds)
 
     def doc(self) -> int:
         return self.docs[self.at]
@@ -127,7 +134,7 @@ class PostingList:
 
 
 def search_shard(lists: list[PostingList], k: int) -> list[tuple[float, int]]:
-    """The ``k`` best documents of a shard as ``(score, doc)``; of equal scores the smaller ids.
+    """The ``k`` best documents of a shard as ``(score, row)``; of equal scores the smaller rows.
 
     Scores and bounds are added up in the order of ``lists``, so a bound is
     never below a score it covers, and equal documents score the same anywhere.
@@ -186,14 +193,18 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
     block = F.pmod(F.xxhash64("query"), F.lit(blocks))
     asked = queries.withColumn("block", block).groupBy("term", "block").agg(
         F.collect_list(F.struct("query", "weight")).alias("asked"))  # at most the queries of a block
+    everywhere = asked.select("block").distinct().select(F.lit(b"").alias("term"), "block", F.lit(None).alias("asked"))
+    asked = asked.unionByName(everywhere)
 
     def answer(table: pa.Table) -> pa.Table:
-        by_query: dict[int, list] = {}
+        documents, by_query = np.empty(0, DOCUMENT), {}
         for row in sorted(table.select(["term", "postings", "blocks", "asked"]).to_pylist(), key=lambda r: r["term"]):
-            for q in row["asked"]:
+            if not row["term"]:
+                documents = np.frombuffer(row["postings"], DOCUMENT)
+            for q in row["asked"] or ():
                 by_query.setdefault(q["query"], []).append((row["postings"], row["blocks"], q["weight"]))
-        found = [(q, doc, score) for q, lists in by_query.items()
-                 for score, doc in search_shard([PostingList(*x, mean_length) for x in lists], k)]
+        found = [(q, documents["doc"][row], score) for q, lists in by_query.items()
+                 for score, row in search_shard([PostingList(*x, documents["length"], mean_length) for x in lists], k)]
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         names=["query", "doc_id", "score"])
@@ -229,8 +240,8 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     index = build_index(docs, folder)
     index.groupBy("term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_words").alias("n_words")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
-    n_docs = docs.where("doc_id is not null").count()
-    mean_length = max(1.0, (counts.select(F.sum("n_words")).first()[0] or 0) / max(1, n_docs))
+    n_docs, n_words = counts.where(F.length("term") == 0).select("n_docs", "n_words").first() or (0, 0)
+    mean_length = max(1.0, n_words / max(1, n_docs))
     asking = docs.where(F.col("doc_id") % 100 == 0)
     telling_terms(asking, counts, n_docs, mean_length).write.parquet(f"{folder}/queries")
     return search(index, spark.read.parquet(f"{folder}/queries"), mean_length)
