@@ -14,6 +14,7 @@ import heapq
 import re
 from bisect import bisect_left
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ INDEX_SCHEMA = "shard bigint, term binary, n_docs bigint, n_words bigint, postin
 BLOCK_POSTINGS = 64
 SHARD_DOCUMENTS = 8192  # under 65,536, the rows that a posting can name
 SHARD_BYTES = 32 << 20
-#: Queries that one task answers on one shard.
-QUERY_BLOCK = 2048
+#: Queries that one task answers, and input partitions whose shards it goes through.
+QUERY_BLOCK = 512
+PARTITIONS_TOGETHER = 4
 #: Words that a document stands for when it is the query: those with the largest weights over its whole text.
 QUERY_TERMS = 32
 TOP = 10
@@ -119,12 +121,10 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
 class PostingList:
     """A term's postings in one shard, with a place that only moves on."""
 
-    def __init__(self, postings: bytes, blocks: bytes, weight: float, lengths: np.ndarray, mean_length: float):
-        rows, bounds = np.frombuffer(postings, POSTING), np.frombuffer(blocks, BLOCK)
-        score = lambda count, length: (weight * (K1 + 1) * count / (count + K1 * (1 - B + B * length / mean_length))).tolist()
-        self.docs, self.scores = rows["row"].tolist(), score(rows["count"], lengths[rows["row"]])
-        self.bounds, self.at = score(bounds["count"], bounds["length"]), 0
-        self.most = max(self.bounds)
+    __slots__ = ("docs", "scores", "bounds", "most", "at")
+
+    def __init__(self, docs: list[int], scores: list[float], bounds: list[float]):
+        self.docs, self.scores, self.bounds, self.most, self.at = docs, scores, bounds, max(bounds), 0
 
     def doc(self) -> int:
         return self.docs[self.at]
@@ -133,9 +133,18 @@ class PostingList:
         self.at = bisect_left(self.docs, doc, self.at)
 
 
-def search_shard(lists: list[PostingList], k: int) -> list[tuple[float, int]]:
+def read_postings(postings: bytes, blocks: bytes, weight: float, lengths: np.ndarray, mean_length: float) -> tuple:
+    """The arguments of a ``PostingList``: rows, and scores of postings and bounds of blocks."""
+    rows, bounds = np.frombuffer(postings, POSTING), np.frombuffer(blocks, BLOCK)
+    score = lambda count, length: (weight * (K1 + 1) * count / (count + K1 * (1 - B + B * length / mean_length))).tolist()
+    return rows["row"].tolist(), score(rows["count"], lengths[rows["row"]]), score(bounds["count"], bounds["length"])
+
+
+def search_shard(lists: list[PostingList], k: int, floor: float = 0.0) -> list[tuple[float, int]]:
     """The ``k`` best documents of a shard as ``(score, row)``; of equal scores the smaller rows.
 
+    Documents below ``floor``, a score that ``k`` others have reached, may be left out.
+
     Scores and bounds are added up in the order of ``lists``, so a bound is
     never below a score it covers, and equal documents score the same anywhere.
     """
@@ -146,7 +155,7 @@ def search_shard(lists: list[PostingList], k: int) -> list[tuple[float, int]]:
         reach, pivot = 0.0, None
         for x in live:
             reach += x.most
-            if len(best) < k or reach * (1 + 1e-12) > least:
+            if reach * (1 + 1e-12) >= floor and (len(best) < k or reach * (1 + 1e-12) > least):
                 pivot = x.docs[x.at]
                 break
         if pivot is None:
@@ -165,7 +174,7 @@ def search_shard(lists: list[PostingList], k: int) -> list[tuple[float, int]]:
                 bound += x.bounds[block]
                 upto = x.docs[min(len(x.docs), (block + 1) * BLOCK_POSTINGS) - 1] + 1
             goal = upto if goal is None else min(goal, upto)
-        if len(best) == k and bound <= least:
+        if bound < floor or len(best) == k and bound <= least:
             for x in lists:
                 if x.at < len(x.docs) and x.docs[x.at] < goal:
                     x.seek(goal)
@@ -186,7 +195,7 @@ def search_shard(lists: list[PostingList], k: int) -> list[tuple[float, int]]:
 def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TOP) -> DataFrame:
     """``(query, rank, doc_id, score)``: the ``k`` best documents for each query.
 
-    ``queries`` has rows ``(query, term, weight)``. A query without terms in the
+    ``queries`` has rows ``(query, term, weight)``, a term's weight being the same in all. A query without terms in the
     index has no rows. Equal scores are ranked by id.
     """
     blocks = max(1, -(-queries.select("query").distinct().count() // QUERY_BLOCK))
@@ -197,20 +206,28 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
     asked = asked.unionByName(everywhere)
 
     def answer(table: pa.Table) -> pa.Table:
-        documents, by_query = np.empty(0, DOCUMENT), {}
-        for row in sorted(table.select(["term", "postings", "blocks", "asked"]).to_pylist(), key=lambda r: r["term"]):
-            if not row["term"]:
-                documents = np.frombuffer(row["postings"], DOCUMENT)
-            for q in row["asked"] or ():
-                by_query.setdefault(q["query"], []).append((row["postings"], row["blocks"], q["weight"]))
-        found = [(q, documents["doc"][row], score) for q, lists in by_query.items()
-                 for score, row in search_shard([PostingList(*x, documents["length"], mean_length) for x in lists], k)]
+        rows = table.select(["shard", "term", "postings", "blocks", "asked"]).to_pylist()
+        best: dict[int, list[tuple[float, int]]] = {}
+        for _, shard in groupby(sorted(rows, key=lambda r: (r["shard"], r["term"])), key=lambda r: r["shard"]):
+            documents = np.frombuffer(next(shard)["postings"], DOCUMENT)  # the empty term comes first
+            by_query: dict[int, list] = {}
+            for row in shard:
+                read = read_postings(row["postings"], row["blocks"], row["asked"][0]["weight"], documents["length"], mean_length)
+                for q in row["asked"]:
+                    by_query.setdefault(q["query"], []).append(read)
+            for q, lists in by_query.items():
+                held = best.setdefault(q, [])
+                floor = -held[-1][0] if len(held) == k else 0.0
+                found = search_shard([PostingList(*x) for x in lists], k, floor)
+                held[:] = sorted(held + [(-score, int(documents["doc"][row])) for score, row in found])[:k]
+        found = [(q, doc, -score) for q, held in best.items() for score, doc in held]
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         names=["query", "doc_id", "score"])
 
-    best = index.join(asked, "term").select("shard", "block", "term", "postings", "blocks", "asked").groupBy(
-        "shard", "block").applyInArrow(answer, "query bigint, doc_id bigint, score double")
+    together = F.floor(F.shiftright("shard", 24) / PARTITIONS_TOGETHER).alias("shards")
+    best = index.join(asked, "term").select(together, "block", "shard", "term", "postings", "blocks", "asked").groupBy(
+        "shards", "block").applyInArrow(answer, "query bigint, doc_id bigint, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     best = best.groupBy("query", "doc_id").agg(F.max("score").alias("score"))
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
