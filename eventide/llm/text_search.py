@@ -36,8 +36,8 @@ BLOCK_POSTINGS = 64
 SHARD_DOCUMENTS = 8192  # under 65,536, the rows that a posting can name
 SHARD_BYTES = 32 << 20
 #: Queries that one task answers, and input partitions whose shards it goes through.
-QUERY_BLOCK = 512
-PARTITIONS_TOGETHER = 4
+QUERY_BLOCK = 2048
+PARTITIONS_TOGETHER = 2
 #: Words that a document stands for when it is the query: those with the largest weights over its whole text.
 QUERY_TERMS = 32
 TOP = 10
