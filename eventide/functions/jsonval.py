@@ -17,8 +17,15 @@ _INTEGRAL_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
 def parse(text: Column) -> Column:
-    """The JSON document of a string column, null when it does not parse."""
-    return F.try_parse_json(text)
+    """The JSON document of a string column, null when the text isn't exactly one JSON value.
+
+    The parser stops after the first value, so the text must also parse inside
+    an array, which rules out text after it, and as a field, which rules out a
+    second value behind a comma.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))
 
 
 def _path(name: str) -> str:
@@ -59,4 +66,4 @@ def get(doc: Column, name: str, dtype: str) -> Column:
 
 def keys(text: Column) -> Column:
     """Top-level keys of a JSON object string, null when it is not an object."""
-    return F.json_object_keys(text)
+    return F.when(is_object(parse(text)), F.json_object_keys(text))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.dedup import latest_per_key, raw_records
@@ -103,3 +103,13 @@ def lead_journey(activities: DataFrame, email_events: DataFrame) -> DataFrame:
         "lead_id", "step", "event_timestamp", "source_id", "source", "event_type", "campaign_id", "score_delta",
         F.floor(gap).cast("bigint").alias("seconds_since_previous"),
     )
+
+
+def fill_partial_records(leads: DataFrame) -> DataFrame:
+    """Records from topics carry contact fields only; the fields they lack keep the lead's last known value."""
+    known = Window.partitionBy("lead_id").orderBy("event_timestamp", "source_id", "_ingested_at").rowsBetween(
+        Window.unboundedPreceding, 0)  # the records of one lead
+    partial = F.col("_source_path").startswith("topic://")
+    fields = ("name", "email", "phone", "company", "segment", "channel")
+    return leads.withColumns({
+        f: F.when(partial, F.last(f, ignorenulls=True).over(known)).otherwise(F.col(f)) for f in fields})

@@ -169,37 +169,39 @@ def fuzzy_matches(leads: DataFrame, weights: dict[str, float] | None = None,
                   threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Scored lead pairs from summed field-agreement weights (Fellegi-Sunter style).
 
-    A fuzzy match needs near-equal names (sharing a one-deletion variant, see
-    ``name_variants``, which covers one edit and a swap of adjacent letters) and at least one more
-    agreeing field: company, email local part or last 7 phone digits.
-    Candidates are therefore formed by joining on ``(name variant, field,
-    value)``: every pair that meets under such a key already agrees on a name
-    and a second field, so no pair is formed that is not a match. Names are
-    then scored by edit distance (at most 2) and pairs of different leads with
-    a score of at least ``threshold`` are returned with the agreeing fields.
+    Names agree if they share a one-deletion variant (see ``name_variants``),
+    which covers one edit and a swap of adjacent letters. With the default
+    weights a pair reaches the threshold by its name and one other field, or by
+    email local part and phone together; candidates are joined on exactly
+    these keys, so every pair that meets is worth scoring. Leads with several
+    records give one row per pair, with its best score.
     """
     w = dict(FUZZY_WEIGHTS, **(weights or {}))
-    p = _profile(leads).where(F.col("name_n").isNotNull() & (F.length("name_n") > 0))
-    variants = p.select("lead_id", F.explode(name_variants(F.col("name_n"))).alias("variant"))
+    p = _profile(leads)
+    named = p.where(F.length("name_n") > 0)
+    variants = named.select("lead_id", F.explode(name_variants(F.col("name_n"))).alias("variant"))
     fields = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value"))
                        for k in ("company_n", "email_local", "phone_tail")])
-    values = p.select("lead_id", F.explode(fields).alias("f")).where(
-        F.col("f.value").isNotNull() & (F.length("f.value") > 0)
-    ).select("lead_id", "f.kind", "f.value")
-    blocks = variants.join(values, "lead_id").distinct()
-    cand = blocks.alias("x").join(blocks.alias("y"), ["variant", "kind", "value"]).where(
+    values = named.select("lead_id", F.explode(fields).alias("f")).where(F.length("f.value") > 0).select(
+        "lead_id", "f.kind", "f.value")
+    by_name = variants.join(values, "lead_id").select(
+        "lead_id", F.concat_ws("\n", "variant", "kind", "value").alias("key"))
+    by_contact = p.where((F.length("email_local") > 0) & (F.length("phone_tail") > 0)).select(
+        "lead_id", F.concat_ws("\n", "email_local", "phone_tail").alias("key"))
+    blocks = by_name.union(by_contact).distinct()
+    cand = blocks.alias("x").join(blocks.alias("y"), "key").where(
         F.col("x.lead_id") < F.col("y.lead_id")
     ).select(F.col("x.lead_id").alias("lead_a"), F.col("y.lead_id").alias("lead_b")).distinct()
     a = p.select(*[F.col(c).alias(c + "_a") for c in p.columns])
     b = p.select(*[F.col(c).alias(c + "_b") for c in p.columns])
     pairs = cand.join(a, F.col("lead_a") == F.col("lead_id_a")).join(b, F.col("lead_b") == F.col("lead_id_b"))
+    same = lambda c: (F.col(f"{c}_a") == F.col(f"{c}_b")) & (F.length(f"{c}_a") > 0)
     agree = {
-        "name": F.levenshtein("name_n_a", "name_n_b", 2) >= 0,
-        "company": F.col("company_n_a") == F.col("company_n_b"),
-        "email_local": F.col("email_local_a") == F.col("email_local_b"),
-        "phone_tail": F.col("phone_tail_a") == F.col("phone_tail_b"),
+        "name": F.arrays_overlap(name_variants(F.col("name_n_a")), name_variants(F.col("name_n_b"))),
+        "company": same("company_n"), "email_local": same("email_local"), "phone_tail": same("phone_tail"),
     }
     score = sum((F.when(agree[k], F.lit(w[k])).otherwise(F.lit(0.0)) for k in agree), F.lit(0.0))
     fields_hit = F.array_compact(F.array(*[F.when(agree[k], F.lit(k)) for k in agree]))
-    scored = pairs.select("lead_a", "lead_b", score.alias("score"), fields_hit.alias("agreeing_fields"))
-    return scored.where(F.col("score") >= threshold)
+    scored = pairs.select("lead_a", "lead_b", F.struct(score.alias("score"), fields_hit.alias("agreeing_fields")).alias("s"))
+    best = scored.groupBy("lead_a", "lead_b").agg(F.max("s").alias("s")).select("lead_a", "lead_b", "s.*")
+    return best.where(F.col("score") >= threshold)

@@ -40,13 +40,13 @@ def quarantine_and_replay(spark: SparkSession, base: str) -> DataFrame:
     return replay_dead_letters(spark, f"{root}/dead_letters", f"{root}/raw", WEBHOOK_KEY, PIPELINE_VERSION)
 
 
-# Expectations of the curated lead table; the first two block publishing.
+# Expectations of the curated lead table; each of them blocks publishing.
 def curated_lead_rules():
     rules = Q.lead_expectations()
     return {k: v for k, v in rules.items() if k in ("lead_id_present", "email_shape", "segment_known")}
 
 
-CURATED_BLOCKING = ("lead_id_present",)
+CURATED_BLOCKING = ("lead_id_present", "email_shape", "segment_known")
 
 
 def curated_leads(leads: DataFrame) -> DataFrame:
@@ -83,25 +83,24 @@ def marketing_daily_refresh(spark: SparkSession, base: str) -> DataFrame:
     written = append_new_records(spark, T.webhook_records(checked), f"{root}/raw", PIPELINE_VERSION)
     for t, n in written.items():
         report.append(("ingest_webhooks", t, n))
-    leads = spark.read.schema(TABLES["leads_raw"]).parquet(f"{root}/raw/leads_raw")
-    acts = read_table(spark, base, "activities_raw")
-    emails = read_table(spark, base, "email_events_raw")
-    persons = I.stitch(spark, raw["leads_raw"])
+    leads, acts, emails = (spark.read.schema(TABLES[t]).parquet(f"{root}/raw/{t}") for t in raw)
+    leads = H.fill_partial_records(leads)
+    persons = I.stitch(spark, leads)
     outputs = {
         "curated/email_events": Q.dedupe_raw(emails),
         "curated/persons": persons,
-        "curated/lead_attribute_history": H.attribute_history(raw["leads_raw"]),
+        "curated/lead_attribute_history": H.attribute_history(leads),
         "curated/lead_stage_history": H.stage_history(acts),
         "curated/lead_journey": H.lead_journey(acts, emails),
         "bi/campaign_performance": M.campaign_performance(emails, read_table(spark, base, "campaigns_raw")),
         "bi/email_metrics": M.email_metrics(emails),
         "bi/lead_funnel": M.funnel_distribution(acts),
-        "ml/scoring_features": M.lead_feature_mart(raw["leads_raw"], acts, emails, persons),
+        "ml/scoring_features": M.lead_feature_mart(leads, acts, emails, persons),
     }
     for name, df in outputs.items():
         report.append(("refresh", name, _write(df, f"{root}/{name}")))
     first = refresh_daily_mart(spark, emails, f"{root}/bi/email_daily", None,
-                               __import__("datetime").datetime(2100, 1, 1), f"{root}/refresh_log")
+                               None, f"{root}/refresh_log")
     report.append(("refresh", "bi/email_daily days", first))
     published = Q.publish_if_valid(spark, curated_leads(leads), f"{root}/curated/leads", curated_lead_rules(),
                                    CURATED_BLOCKING, ["lead_id"])

@@ -35,7 +35,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All jobs define days, hours and cutoffs in UTC; pin the session zone to it."""
+    """All jobs define days, hours and cutoffs in UTC; pin the session zone to it.
+
+    JSON objects may repeat a key (the last value holds), so allow that too.
+    """
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 

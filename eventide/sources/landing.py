@@ -111,7 +111,8 @@ def ingest_lead_exports(spark: SparkSession, landing: str, target: str, checkpoi
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         recs = dedupe_exports(lead_export_records(batch))
         try:
-            existing = spark.read.parquet(target).select("lead_id", "event_timestamp")
+            # The schema is declared: a first write that was cut short leaves a folder without data.
+            existing = spark.read.schema("lead_id bigint, event_timestamp timestamp").parquet(target)
             recs = recs.join(existing, ["lead_id", "event_timestamp"], "left_anti")
         except Exception as exc:  # first batch: the target does not exist yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):

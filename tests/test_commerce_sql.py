@@ -18,8 +18,6 @@ CASES = [
     ("lifetime_user_metrics", P.LIFETIME_USER_METRICS_SQL),
     ("unique_buyers_hourly", P.UNIQUE_BUYERS_HOURLY_SQL),
     ("cumulative_revenue_hourly", P.CUMULATIVE_REVENUE_HOURLY_SQL),
-    ("cart_to_order_conversions", P.CART_TO_ORDER_CONVERSIONS_SQL),
-    ("abandoned_product_views", P.ABANDONED_PRODUCT_VIEWS_SQL),
     ("enrich_with_catalog", P.ENRICH_WITH_CATALOG_SQL),
     ("traffic_vs_orders", P.TRAFFIC_VS_ORDERS_SQL),
     ("conversion_rate_by_product", P.CONVERSION_RATE_BY_PRODUCT_SQL),

@@ -28,11 +28,16 @@ def test_fuzzy_equals_brute_force(spark):
         (6, "Zoe Olund", "zoe@mail.example", "555 999 2222", "Initech"),
         (7, None, "anna.berg@mail.example", None, "Acme"),
         (8, "Björn Berg", "bjorn@mail.example", "555 000 1111", "Acme"),
+        (9, "Mia Sand", "mia@mail.example", "555 333 4444", "Hooli"),
+        (9, "Mia Sand", "mia@mail.example", None, "Hooli"),
+        (10, "Mia Strand", "mia@new.example", "555 333 4444", "Hooli"),
     ]
     ts = dt.datetime(2025, 10, 1)
-    rows = [(f"s{i}", ts, i, n, e, ph, c, None, None, ts, "s3://x", "v1", "{}") for i, n, e, ph, c in people]
+    rows = [(f"s{k}", ts, i, n, e, ph, c, None, None, ts, "s3://x", "v1", "{}") for k, (i, n, e, ph, c) in enumerate(people)]
     leads = spark.createDataFrame(rows, LEADS_RAW)
-    got = {(r["lead_a"], r["lead_b"]): r["score"] for r in I.fuzzy_matches(leads).collect()}
+    rows = I.fuzzy_matches(leads).collect()
+    got = {(r["lead_a"], r["lead_b"]): r["score"] for r in rows}
+    assert len(got) == len(rows)
 
     def norm(p):
         i, n, e, ph, c = p
@@ -43,17 +48,14 @@ def test_fuzzy_equals_brute_force(spark):
 
     want = {}
     for p, q in itertools.combinations(people, 2):
-        a, b = norm(p), norm(q)
-        if not a["name"] or not b["name"]:
+        if p[0] == q[0]:
             continue
+        a, b = norm(p), norm(q)
         agree = {k: a[k] is not None and a[k] == b[k] for k in ("company", "email_local", "phone_tail")}
-        name_ok = _lev(a["name"], b["name"]) <= 1 or (
-            len(a["name"]) == len(b["name"])
-            and any(a["name"][:k] + a["name"][k + 1] + a["name"][k] + a["name"][k + 2:] == b["name"]
-                    for k in range(len(a["name"]) - 1)))
-        if name_ok and any(agree.values()):
-            score = I.FUZZY_WEIGHTS["name"] * (_lev(a["name"], b["name"]) <= 2) + sum(
-                I.FUZZY_WEIGHTS[k] for k, v in agree.items() if v)
-            if score >= I.FUZZY_THRESHOLD:
-                want[(p[0], q[0])] = score
+        x, y = a["name"] or "", b["name"] or ""
+        agree["name"] = bool(x and y) and (_lev(x, y) <= 1 or len(x) == len(y) and any(
+            x[:k] + x[k + 1] + x[k] + x[k + 2:] == y for k in range(len(x) - 1)))
+        score = sum(I.FUZZY_WEIGHTS[k] for k, v in agree.items() if v)
+        if score >= I.FUZZY_THRESHOLD:
+            want[(p[0], q[0])] = max(score, want.get((p[0], q[0]), 0))
     assert got == want
