@@ -29,7 +29,7 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 BEGINNINGS = (3, 5, 7)
 STUTTER = "= ="
 #: Labelled documents that the model is fitted on at most.
-TRAIN_DOCUMENTS = 12_000
+TRAIN_DOCUMENTS = 6_000
 #: Training documents that must hold a bucket's tokens, so rare words get no weight of their own.
 MIN_DOCUMENTS = 20
 MIN_CHANCE = 0.5
@@ -68,17 +68,18 @@ def fit(texts: Iterable[bytes | None], grades: Iterable[int], n_grades: int, ste
 
     Without training texts all weights are 0 and the thresholds lie at 0.
     """
-    held = [sorted(set().union(*map(buckets, words(text)))) for text in texts]
-    y = np.fromiter(grades, int)
+    held = [np.sort(np.fromiter(set().union(*map(buckets, words(text))), np.int32)) for text in texts]
+    y = np.array(list(grades), int)
     if not len(y):
         return GradeModel({}, [0.0] * (n_grades - 1))
-    flat = np.fromiter((b for row in held for b in row), int)
-    row_of = np.repeat(np.arange(len(held)), [len(r) for r in held])
+    flat = np.concatenate(held)
+    row_of = np.repeat(np.arange(len(held), dtype=np.int32), [len(r) for r in held])
     common = np.flatnonzero(np.bincount(flat, minlength=BUCKETS) >= min(MIN_DOCUMENTS, len(y)))
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, np.int32)
     place[common] = np.arange(len(common))
     used = place[flat] >= 0
-    column, row_of = place[flat][used], row_of[used]
+    column, row_of = place[flat[used]], row_of[used]
+    del held, flat, used
     share = np.bincount(column, minlength=len(common)) / len(y)
     scale = 1 / np.sqrt(np.maximum(share, 1e-9))  # rare tokens count more, so that all learn at one rate
 
@@ -127,8 +128,15 @@ def train_on_labels(docs: DataFrame, graded: DataFrame, n_grades: int, limit: in
     picked = graded.where((F.col("grade") >= 0) & (F.col("grade") < n_grades) & F.col("doc_id").isNotNull())
     picked = picked.select("doc_id", "grade").orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(limit)
     found = id_and_text(docs).join(F.broadcast(picked), "doc_id").where("text is not null")  # at most limit ids
-    rows = sorted(((r["doc_id"], r["grade"], bytes(r["text"])) for r in found.toLocalIterator()), key=lambda r: r[:2])
-    return fit([r[2] for r in rows], [r[1] for r in rows], n_grades)
+    rows = found.orderBy("doc_id", "grade").toLocalIterator()
+    grades: list[int] = []
+
+    def texts():
+        for row in rows:
+            grades.append(row["grade"])
+            yield bytes(row["text"])
+
+    return fit(texts(), grades, n_grades)  # one text at a time; its grade follows
 
 
 def scorer(model: GradeModel) -> Callable[[bytes | None], float]:
