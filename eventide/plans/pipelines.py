@@ -23,21 +23,26 @@ from eventide.schemas import STREAM_ID, TABLES
 from eventide.session import run_folder
 from eventide.sources import topics as T
 from eventide.sources.tables import read_table
-from eventide.streaming.ingest import append_new_records, quarantine, replay_dead_letters
+from eventide.streaming.ingest import append_new_records, quarantine, replay_dead_letters, sign_unsigned
 
 PIPELINE_VERSION = "eventide 0.1"
 
 
+RAW_TABLES = ("leads_raw", "activities_raw", "email_events_raw")
+
+
 def quarantine_and_replay(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantine rejected webhook messages, then replay the dead letters.
+    """Quarantine rejected webhook messages, then replay them with the unsigned ones signed.
 
-    Returns per rejection reason: messages replayed, accepted on replay,
-    still rejected, and records appended to the raw tables by the replay.
+    Returns per rejection reason: messages replayed, accepted on replay, still
+    rejected, and records that the replay added to those of the raw tables.
     """
     root = run_folder(spark, "quarantine_and_replay")
     checked = T.check_webhooks(read_table(spark, base, "topic_messages"), WEBHOOK_KEY)
     quarantine(checked, f"{root}/dead_letters")
-    return replay_dead_letters(spark, f"{root}/dead_letters", f"{root}/raw", WEBHOOK_KEY, PIPELINE_VERSION)
+    return replay_dead_letters(
+        spark, f"{root}/dead_letters", f"{root}/replayed", f"{root}/raw", WEBHOOK_KEY, PIPELINE_VERSION,
+        lambda letters: sign_unsigned(letters, WEBHOOK_KEY), {t: read_table(spark, base, t) for t in RAW_TABLES})
 
 
 # Expectations of the curated lead table; each of them blocks publishing.
@@ -67,23 +72,28 @@ def _write(df: DataFrame, path: str) -> int:
 
 
 def marketing_daily_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """The scheduled marketing run, step by step, with rows written per output.
+    """The scheduled marketing run, step by step, with rows written per output."""
+    return refresh_marketing(spark, base, run_folder(spark, "marketing_daily_refresh"))
+
+
+def refresh_marketing(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Ingest new webhook records and rebuild what depends on them below ``root``.
 
-    Ingests new webhook records into copies of the raw tables, deduplicates,
-    resolves identities, rebuilds history and journeys, refreshes the BI and
-    ML marts and publishes the curated lead table if it passes its checks.
+    New records are stored beside the raw tables, which aren't copied, and read
+    together with them: to deduplicate, resolve identities, rebuild history and
+    journeys, refresh the BI and ML marts, and publish the curated lead table
+    if it passes its checks.
     """
-    root = run_folder(spark, "marketing_daily_refresh")
     report = []
-    raw = {t: read_table(spark, base, t) for t in ("leads_raw", "activities_raw", "email_events_raw")}
-    for t, df in raw.items():
-        report.append(("copy_raw", t, _write(df, f"{root}/raw/{t}")))
+    raw = {t: read_table(spark, base, t) for t in RAW_TABLES}
     checked = T.check_webhooks(read_table(spark, base, "topic_messages"), WEBHOOK_KEY)
     quarantine(checked, f"{root}/dead_letters")
-    written = append_new_records(spark, T.webhook_records(checked), f"{root}/raw", PIPELINE_VERSION)
+    written = append_new_records(spark, T.webhook_records(checked), f"{root}/raw", PIPELINE_VERSION, raw)
     for t, n in written.items():
         report.append(("ingest_webhooks", t, n))
-    leads, acts, emails = (spark.read.schema(TABLES[t]).parquet(f"{root}/raw/{t}") for t in raw)
+        if n:
+            raw[t] = raw[t].unionByName(spark.read.schema(TABLES[t]).parquet(f"{root}/raw/{t}"))
+    leads, acts, emails = (raw[t] for t in RAW_TABLES)
     leads = H.fill_partial_records(leads)
     persons = I.stitch(spark, leads)
     outputs = {
@@ -136,6 +146,8 @@ def commerce_dashboard_backfill(spark: SparkSession, base: str) -> DataFrame:
         "unique_buyers_hourly": C.unique_buyers(o),
         "cumulative_revenue_hourly": C.cumulative_revenue(o),
         "lifetime_user_metrics": C.lifetime_metrics(o),
+        "cart_to_order_conversions": C.cart_conversions(c, o),
+        "abandoned_product_views": C.abandoned_views(v, o),
     }
     summary = None
     for name, df in results.items():

@@ -17,12 +17,13 @@ are only ever appended to.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.signing import hmac_sha256_hex
 from eventide.operators.dedup import earliest_per_key
 from eventide.sources import topics as T
 from eventide.sources.landing import add_audit_columns
@@ -44,17 +45,21 @@ def quarantine(checked: DataFrame, dead_letters: str, failed_at=None) -> None:
     ).write.mode("append").parquet(dead_letters)
 
 
-def append_new_records(spark: SparkSession, records: DataFrame, raw_root: str, version: str) -> dict[str, int]:
-    """Append records not yet present to ``{raw_root}/{target_table}``; returns rows per table."""
+def append_new_records(spark: SparkSession, records: DataFrame, raw_root: str, version: str,
+                       stored: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
+    """Append records not yet present to ``{raw_root}/{target_table}``; returns rows per table.
+
+    ``stored`` holds raw rows that are kept elsewhere, by table; records found there aren't appended either.
+    """
     recs = earliest_per_key(records, ["source_id", "event_timestamp"], ["partition", "offset"]).persist()
     written = {}
     try:
         for table in T.WEBHOOK_TARGET.values():
             part = recs.where(F.col("target_table") == table)
-            existing = _read_or_none(spark, f"{raw_root}/{table}")
-            if existing is not None:
-                part = part.join(existing.select("source_id", "event_timestamp"),
-                                 ["source_id", "event_timestamp"], "left_anti")
+            for existing in (_read_or_none(spark, f"{raw_root}/{table}"), (stored or {}).get(table)):
+                if existing is not None:
+                    part = part.join(existing.select("source_id", "event_timestamp"),
+                                     ["source_id", "event_timestamp"], "left_anti")
             part = T.to_raw_table(add_audit_columns(part, version), table).persist()
             written[table] = part.count()
             if written[table]:
@@ -91,25 +96,43 @@ def start_webhook_ingest(spark: SparkSession, messages: DataFrame, raw_root: str
     return writer.start()
 
 
-def replay_dead_letters(spark: SparkSession, dead_letters: str, raw_root: str, key: bytes,
-                        version: str) -> DataFrame:
-    """Run quarantined messages through validation and dedup again.
+def sign_unsigned(letters: DataFrame, key: bytes) -> DataFrame:
+    """Sign the letters that came without a signature, once their sender has confirmed them.
+
+    Letters whose signature doesn't fit their text stay as they are: the text may have been altered.
+    """
+    return letters.withColumn("signature", F.coalesce("signature", hmac_sha256_hex(F.col("value"), key)))
+
+
+def replay_dead_letters(spark: SparkSession, dead_letters: str, replayed: str, raw_root: str, key: bytes, version: str,
+                        correct: Callable[[DataFrame], DataFrame] = lambda letters: letters,
+                        stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Run open dead letters through validation and dedup again, after ``correct`` has mended what it can.
 
-    Messages that now pass (for example after the sender re-signed them or the
-    contract was widened) are appended to the raw tables unless already there.
-    Returns, per reason, how many dead letters were replayed, accepted now,
-    newly appended and still rejected.
+    Letters that now pass are appended to the raw tables unless already there
+    (``stored`` as in ``append_new_records``), and then recorded in the table
+    ``replayed``, so that the next replay leaves them out. A replay that stops
+    between the two steps can run again without repeating a record. Returns,
+    per reason, how many letters were tried, accepted now and still rejected,
+    and the records appended in all.
     """
-    dead = spark.read.parquet(dead_letters).dropDuplicates(["topic", "partition", "offset"])
-    checked = T.check_webhooks(dead.drop("reason", "failed_at"), key).withColumnRenamed("reason", "now") \
-        .join(dead.select("topic", "partition", "offset", "reason"), ["topic", "partition", "offset"]).persist()
+    at = ["topic", "partition", "offset"]
+    dead = spark.read.parquet(dead_letters).dropDuplicates(at)
+    done = _read_or_none(spark, replayed)
+    if done is not None:
+        dead = dead.join(done.select(*at), at, "left_anti")
+    mended = correct(dead.withColumnRenamed("reason", "first_reason"))
+    checked = T.check_webhooks(mended, key).persist()
     try:
-        written = append_new_records(spark, T.webhook_records(checked), raw_root, version)
-        summary = checked.groupBy("reason").agg(
+        written = append_new_records(spark, T.webhook_records(checked), raw_root, version, stored)
+        summary = checked.groupBy(F.col("first_reason").alias("reason")).agg(
             F.count(F.lit(1)).alias("replayed"),
             F.count_if(F.col("accepted")).alias("accepted_now"),
             F.count_if(~F.col("accepted")).alias("still_rejected"),
-        )
-        return summary.withColumn("appended_total", F.lit(sum(written.values())).cast("bigint"))
+        ).withColumn("appended_total", F.lit(sum(written.values())).cast("bigint"))
+        rows = summary.collect()  # one for each reason
+        checked.where("accepted").select(*at, "first_reason", F.current_timestamp().alias("replayed_at")).write.mode(
+            "append").parquet(replayed)
+        return spark.createDataFrame(rows, summary.schema)
     finally:
         checked.unpersist()
