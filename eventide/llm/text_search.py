@@ -195,7 +195,7 @@ def search_shard(lists: list[PostingList], k: int, floor: float = 0.0) -> list[t
 def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TOP) -> DataFrame:
     """``(query, rank, doc_id, score)``: the ``k`` best documents for each query.
 
-    ``queries`` has rows ``(query, term, weight)``, a term's weight being the same in all. A query without terms in the
+    ``queries`` has rows ``(query, term, weight)``. A query without terms in the
     index has no rows. Equal scores are ranked by id.
     """
     blocks = max(1, -(-queries.select("query").distinct().count() // QUERY_BLOCK))
@@ -212,9 +212,10 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
             documents = np.frombuffer(next(shard)["postings"], DOCUMENT)  # the empty term comes first
             by_query: dict[int, list] = {}
             for row in shard:
-                read = read_postings(row["postings"], row["blocks"], row["asked"][0]["weight"], documents["length"], mean_length)
+                read = {w: read_postings(row["postings"], row["blocks"], w, documents["length"], mean_length)
+                        for w in {q["weight"] for q in row["asked"]}}
                 for q in row["asked"]:
-                    by_query.setdefault(q["query"], []).append(read)
+                    by_query.setdefault(q["query"], []).append(read[q["weight"]])
             for q, lists in by_query.items():
                 held = best.setdefault(q, [])
                 floor = -held[-1][0] if len(held) == k else 0.0
