@@ -29,6 +29,10 @@ SEQUENCE = 2048
 BATCH_SEQUENCES = 64
 #: Words whose ids a task remembers; beyond that it forgets all and starts anew.
 CACHED_WORDS = 300_000
+#: New words that are encoded as one text.
+WORDS_TOGETHER = 64
+#: ASCII marks that may follow a word's letters; an apostrophe can begin a contraction, so it isn't among them.
+MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 DOCUMENT_PLACES = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -36,8 +40,10 @@ DOCUMENT_PLACES = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_
 class WordEncoder:
     """Encodes texts word by word, remembering each word's ids.
 
-    The tokenizer must drop white space and never join what white space
-    parts; the ids then equal those of encoding the whole text at once.
+    The tokenizer must drop white space, never join what white space parts, and
+    part letters from the ASCII marks behind them; the ids then equal those of
+    encoding the whole text at once. New words without their marks are encoded
+    many at a time, and told apart by the tokens that end a word.
     """
 
     def __init__(self, definition: str):
@@ -46,15 +52,54 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        upper, lower = self.ids([b"A", b"a"])
+        self.ignores_case = upper.tobytes() == lower.tobytes()
+
+    def ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+    def learn(self, new: set[bytes]) -> None:
+        """Remember the ids of words not known yet."""
+        letters, single, marked = set(), set(), []
+        for word in new:
+            core = word.rstrip(MARKS)
+            if not core.decode("utf-8", "replace").isalpha():
+                single.add(word)
+                continue
+            marks = word[len(core) :]
+            if self.ignores_case and core.isascii():
+                core = core.lower()
+            marked.append((word, core, marks))
+            if core not in self.known:
+                letters.add(core)
+            if marks not in self.known:
+                single.add(marks)
+        ordered = list(letters)
+        groups = [ordered[at : at + WORDS_TOGETHER] for at in range(0, len(ordered), WORDS_TOGETHER)]
+        for group, ids in zip(groups, self.ids([b" ".join(g) for g in groups]), strict=True):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(group):  # some word is more than one to the tokenizer
+                single.update(group)
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, (4 * ends).tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end
+        rest = list(single)
+        self.known.update((word, ids.tobytes()) for word, ids in zip(rest, self.ids(rest), strict=True))
+        self.known.update([(word, self.known[core] + self.known[marks]) for word, core, marks in marked])
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null texts have none."""
         split = [(t or b"").split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        self.learn({w for words in split for w in words if w not in self.known})
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -110,6 +110,16 @@ def test_pieces_are_best_and_come_back(spark, odd_docs, no_docs):
     assert pieces.encode_pieces(no_docs, pieces.read_model()).count() == 0
 
 
+def test_words_encode_like_whole_texts():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    texts = ["", "Don't can't' foo's. 'S A.B a.'s x'.", "İstanbul ÇA J̌a T̈o, ÀÉ. éa!! ΌΣ.", "日本語。 12, a1. ½x ⅷ, ª. ǅ!", "x" * 5000 + ",",
+             "<|endoftext|> <|odd|>. !! a\x00b", " one\ttwo,two  TWO; "]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_read_back(spark, odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
