@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from eventide.sources.tables import table_path
 
 SEQUENCE = 2048
 BATCH_SEQUENCES = 64
-#: Words whose ids a task remembers; beyond that it forgets all and starts anew.
-CACHED_WORDS = 300_000
+#: Words whose ids a Python process remembers, in about 200 MB; beyond that it forgets all and starts anew.
+CACHED_WORDS = 1_000_000
 #: New words that are encoded as one text.
 WORDS_TOGETHER = 64
 #: ASCII marks that may follow a word's letters; an apostrophe can begin a contraction, so it isn't among them.
@@ -103,6 +104,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """One encoder for each Python process, so that its next tasks know the words of earlier ones."""
+    return WordEncoder(definition)
+
+
 class SequenceFile:
     """Writes one stream of ids as batches of equal-length sequences."""
 
@@ -163,7 +170,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
                 if out is None:
                     store, name = fs.FileSystem.from_uri(folder)
                     store.create_dir(f"{name}/ids", recursive=True)
-                    encoder, out = WordEncoder(tokenizer.value), SequenceFile(f"{path}.arrow", length)
+                    encoder, out = shared_encoder(tokenizer.value), SequenceFile(f"{path}.arrow", length)
                     where = store.open_output_stream(f"{name}/ids/{path.rpartition('/')[2]}.docs.arrow")
                     listing = pa.ipc.new_file(where, DOCUMENT_PLACES)
                 for doc, tokens in zip(ids, encoder.encode(texts), strict=True):
