@@ -2,7 +2,8 @@
 
 Each file is in Arrow's random-access (IPC file) format. Its record batches
 hold two fixed-size-list columns, ``ids`` and ``mask``: a reader maps the file
-and takes any sequence without copying or decoding. Documents follow one
+and takes any sequence without copying or decoding. Ids take two bytes if the
+vocabulary allows it, and masks one bit. Documents follow one
 another in ascending id order, run across sequence ends, and only a file's last
 sequence is padded, with mask 0. A second Arrow file beside it lists where each
 document lies. Files are named by task attempt, and only those named in the
@@ -55,7 +56,8 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.largest = max(vocabulary.values())
+        self.ends_word = np.zeros(self.largest + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         upper, lower = self.ids([b"A", b"a"])
         self.ignores_case = upper.tobytes() == lower.tobytes()
@@ -113,9 +115,10 @@ def shared_encoder(definition: str) -> WordEncoder:
 class SequenceFile:
     """Writes one stream of ids as batches of equal-length sequences."""
 
-    def __init__(self, path: str, length: int):
+    def __init__(self, path: str, length: int, largest: int):
         self.length, self.held, self.size = length, [], 0
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.kind = np.min_scalar_type(max(largest, 256))  # two bytes, or four for ids from 65,536
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(self.kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         place, name = fs.FileSystem.from_uri(path)
         self.sink = place.open_output_stream(name)
         self.writer = pa.ipc.new_file(self.sink, self.schema)
@@ -132,9 +135,8 @@ class SequenceFile:
             self.held, self.size = [stream[whole:].tobytes()], len(stream) - whole
 
     def write(self, ids: np.ndarray, used: int) -> None:
-        mask = np.zeros(len(ids), np.uint8)
-        mask[:used] = 1
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
+        mask = np.arange(len(ids)) < used
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids.astype(self.kind), mask)]
         self.writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def close(self) -> None:
@@ -170,7 +172,8 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
                 if out is None:
                     store, name = fs.FileSystem.from_uri(folder)
                     store.create_dir(f"{name}/ids", recursive=True)
-                    encoder, out = shared_encoder(tokenizer.value), SequenceFile(f"{path}.arrow", length)
+                    encoder = shared_encoder(tokenizer.value)
+                    out = SequenceFile(f"{path}.arrow", length, max(encoder.largest, end_id))
                     where = store.open_output_stream(f"{name}/ids/{path.rpartition('/')[2]}.docs.arrow")
                     listing = pa.ipc.new_file(where, DOCUMENT_PLACES)
                 for doc, tokens in zip(ids, encoder.encode(texts), strict=True):
@@ -212,7 +215,7 @@ def read_documents(path: str):
             while sum(map(len, parts)) < n:
                 batch = tokens.get_batch(following)
                 at, following = at + len(held), following + 1
-                used = int(np.count_nonzero(batch.column("mask").flatten()))
+                used = batch.column("mask").flatten().true_count
                 held = batch.column("ids").flatten().to_numpy()[:used]
                 parts.append(held[: n - sum(map(len, parts))])
             yield doc, first, np.concatenate(parts)
