@@ -1,24 +1,22 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
-Each shard holds the postings of a few thousand documents, sorted by document,
-and for every block of postings the largest term count and the shortest
-document, which bound any score in the block. A search walks a shard by
-block-max WAND: it skips documents, and whole blocks, that can't reach the k
-best found so far. Document counts and lengths are taken over all shards, so
-scores agree between them and the merged result is exact.
+Each shard holds the postings of a few thousand documents in one row. Queries
+go to the shards in packed blocks, so postings are never shuffled. Within a
+shard, the scores of all its documents are added up for one query at a time, from all
+postings of all its words; whole texts as queries have hundreds of words, most
+of them in many documents, so skipping documents would cost more than it saves.
+Document counts and lengths are taken over all shards, so scores agree between
+them and the merged result is exact.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
-from bisect import bisect_left
 from collections import Counter
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,19 +25,19 @@ from eventide.session import run_folder
 from eventide.sources.tables import table_path
 
 TERM = re.compile(rb"[a-z0-9\x80-\xff]+")
-#: A shard's documents, sorted by id, stand under the empty term; postings name them by their row.
+#: A shard's documents are sorted by id; postings name them by their row.
 DOCUMENT = np.dtype([("doc", "<i8"), ("length", "<u4")])
 POSTING = np.dtype([("row", "<u2"), ("count", "<u4")])
-BLOCK = np.dtype([("count", "<u4"), ("length", "<u4")])
-INDEX_SCHEMA = "shard bigint, term binary, n_docs bigint, n_words bigint, postings binary, blocks binary"
-BLOCK_POSTINGS = 64
+INDEX = {"n_documents": pa.int64(), "n_words": pa.int64(), "documents": pa.binary(), "terms": pa.list_(pa.binary()),
+         "n_docs": pa.list_(pa.int64()), "postings": pa.binary()}
+INDEX_SCHEMA = "n_documents bigint, n_words bigint, documents binary, terms array<binary>, n_docs array<bigint>, postings binary"
 SHARD_DOCUMENTS = 8192  # under 65,536, the rows that a posting can name
 SHARD_BYTES = 32 << 20
-#: Queries that one task answers, and input partitions whose shards it goes through.
+#: Queries that go through a shard together.
 QUERY_BLOCK = 2048
-PARTITIONS_TOGETHER = 2
-#: Words that a document stands for when it is the query: those with the largest weights over its whole text.
-QUERY_TERMS = 32
+BLOCK = {"queries": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "asked": pa.list_(pa.int32()),
+         "words": pa.list_(pa.binary()), "weights": pa.list_(pa.float64())}
+BLOCK_SCHEMA = "queries array<bigint>, sizes array<bigint>, asked array<int>, words array<binary>, weights array<double>"
 TOP = 10
 K1, B = 1.2, 0.75
 
@@ -48,8 +46,8 @@ def terms(text: bytes | None) -> Counter:
     return Counter(TERM.findall((text or b"").lower()))
 
 
-def build_shard(shard: int, ids: list[int], texts: list[bytes | None]) -> pa.RecordBatch:
-    """Postings of every term of some documents: ``shard, term, n_docs, n_words, postings, blocks``."""
+def build_shard(ids: list[int], texts: list[bytes | None]) -> pa.RecordBatch:
+    """One row of ``INDEX_SCHEMA``: some documents, their terms, and the postings of one term after the other."""
     order = sorted(range(len(ids)), key=ids.__getitem__)
     number: dict[bytes, int] = {}
     term, count, sizes = [], [], []
@@ -66,27 +64,8 @@ def build_shard(shard: int, ids: list[int], texts: list[bytes | None]) -> pa.Rec
     postings["row"] = np.repeat(np.arange(len(ids)), sizes)
     postings["count"] = count
     postings = postings[np.argsort(term, kind="stable")]
-    n_docs = np.bincount(term, minlength=len(number))
-    n_words = np.bincount(term, count, len(number)).astype(np.int64)
-    n_blocks = -(-n_docs // BLOCK_POSTINGS)
-    inside = np.arange(n_blocks.sum()) - np.repeat(np.cumsum(n_blocks) - n_blocks, n_blocks)
-    starts = np.repeat(np.cumsum(n_docs) - n_docs, n_blocks) + inside * BLOCK_POSTINGS
-    blocks = np.empty(len(starts), BLOCK)
-    if len(starts):
-        blocks["count"] = np.maximum.reduceat(postings["count"], starts)
-        blocks["length"] = np.minimum.reduceat(documents["length"][postings["row"]], starts)
-
-    def binary(data: bytes, sizes: np.ndarray) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("<i4")
-        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-    first = lambda value, rest: np.concatenate([[value], rest])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(number) + 1, shard, np.int64)), pa.array([b"", *number], pa.binary()),
-         pa.array(first(len(ids), n_docs)), pa.array(first(n_words.sum(), n_words)),
-         binary(documents.tobytes() + postings.tobytes(), first(documents.nbytes, n_docs * POSTING.itemsize)),
-         binary(blocks.tobytes(), first(0, n_blocks * BLOCK.itemsize))],
-        names=["shard", "term", "n_docs", "n_words", "postings", "blocks"])
+    row = [len(ids), sum(count), documents.tobytes(), list(number), np.bincount(term, minlength=len(number)), postings.tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, INDEX.values(), strict=True)], names=list(INDEX))
 
 
 def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,99 +76,78 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
     """
 
     def run(batches):
-        shard, ids, texts, size = TaskContext.get().partitionId() << 24, [], [], 0
+        ids, texts, size = [], [], 0
         for batch in batches:
             for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids.append(doc)
                 texts.append(text)
                 size += len(text or b"")
                 if len(ids) == SHARD_DOCUMENTS or size > SHARD_BYTES:
-                    yield from slices(build_shard(shard, ids, texts))
-                    shard, ids, texts, size = shard + 1, [], [], 0
+                    yield build_shard(ids, texts)
+                    ids, texts, size = [], [], 0
         if ids:
-            yield from slices(build_shard(shard, ids, texts))
-
-    def slices(batch):
-        for at in range(0, batch.num_rows, 20_000):
-            yield batch.slice(at, 20_000)
+            yield build_shard(ids, texts)
 
     rows = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     rows.mapInArrow(run, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 
 
-class PostingList:
-    """A term's postings in one shard, with a place that only moves on."""
-
-    __slots__ = ("docs", "scores", "bounds", "most", "at")
-
-    def __init__(self, docs: list[int], scores: list[float], bounds: list[float]):
-        self.docs, self.scores, self.bounds, self.most, self.at = docs, scores, bounds, max(bounds), 0
-
-    def doc(self) -> int:
-        return self.docs[self.at]
-
-    def seek(self, doc: int) -> None:
-        self.at = bisect_left(self.docs, doc, self.at)
+def pack_queries(batches):
+    """Blocks of queries from rows ``(query, said)``: each distinct word and weight once, and their numbers for each query."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, QUERY_BLOCK):
+            part = batch.slice(at, QUERY_BLOCK)
+            said = part.column("said")
+            flat = said.flatten()
+            number: dict[tuple[bytes, float], int] = {}
+            pairs = zip(flat.field("term").to_pylist(), flat.field("weight").to_pylist(), strict=True)
+            asked = [number.setdefault(p, len(number)) for p in pairs]
+            row = [part.column("query").to_pylist(), pc.list_value_length(said).to_pylist(), asked,
+                   [t for t, _ in number], [w for _, w in number]]
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, BLOCK.values(), strict=True)], names=list(BLOCK))
 
 
-def read_postings(postings: bytes, blocks: bytes, weight: float, lengths: np.ndarray, mean_length: float) -> tuple:
-    """The arguments of a ``PostingList``: rows, and scores of postings and bounds of blocks."""
-    rows, bounds = np.frombuffer(postings, POSTING), np.frombuffer(blocks, BLOCK)
-    score = lambda count, length: (weight * (K1 + 1) * count / (count + K1 * (1 - B + B * length / mean_length))).tolist()
-    return rows["row"].tolist(), score(rows["count"], lengths[rows["row"]]), score(bounds["count"], bounds["length"])
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all spans, one span after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def search_shard(lists: list[PostingList], k: int, floor: float = 0.0) -> list[tuple[float, int]]:
-    """The ``k`` best documents of a shard as ``(score, row)``; of equal scores the smaller rows.
+def score_shard(shard: dict, block: dict, mean_length: float):
+    """``(query, scores)`` for each query of a block: the scores of all documents of a shard.
 
-    Documents below ``floor``, a score that ``k`` others have reached, may be left out.
-
-    Scores and bounds are added up in the order of ``lists``, so a bound is
-    never below a score it covers, and equal documents score the same anywhere.
+    ``shard`` and ``block`` have Arrow values of ``INDEX_SCHEMA`` and ``BLOCK_SCHEMA``.
+    A score is added up in the order of the query's words, so equal documents score the same anywhere.
+    """
+    lengths = np.frombuffer(shard["documents"].as_py(), DOCUMENT)["length"]
+    postings = np.frombuffer(shard["postings"].as_py(), POSTING)
+    count = postings["count"]
+    score = (K1 + 1) * count / (count + K1 * (1 - B + B * lengths[postings["row"]] / mean_length))
+    sizes = shard["n_docs"].values.to_numpy()
+    places = pc.index_in(block["words"].values, value_set=shard["terms"].values).fill_null(len(sizes)).to_numpy()
+    starts, sizes = np.append(np.cumsum(sizes) - sizes, 0)[places], np.append(sizes, 0)[places]
+    taken = spans(starts, sizes)
+    rows, score = postings["row"][taken].astype(np.int64), score[taken] * np.repeat(block["weights"].values.to_numpy(), sizes)
+    ends = np.cumsum(sizes).tolist()
+    cuts = [slice(a, b) for a, b in zip([0, *ends], ends, strict=False)]
+    rows, score = [rows[c] for c in cuts], [score[c] for c in cuts]
+    asked, at = block["asked"].values.to_pylist(), 0
+    for query, n in zip(block["queries"].as_py(), block["sizes"].as_py(), strict=True):
+        mine = asked[at : at + n]
+        at += n
+        yield query, np.bincount(np.concatenate([rows[i] for i in mine]), np.concatenate([score[i] for i in mine]), len(lengths))
+
+
+def best_documents(ids: np.ndarray, scores: np.ndarray, k: int, floor: float = 0.0) -> list[tuple[float, int]]:
+    """The ``k`` best documents as ``(-score, id)``, best first; of equal scores the smaller ids.
+
+    ``ids`` are sorted. Documents without a score, or below ``floor``, a score that ``k`` others have reached, are left out.
     """
-    best: list[tuple[float, int]] = []  # the worst first; ids negated, so the largest id goes first
-    least = 0.0
-    while True:
-        live = sorted((x for x in lists if x.at < len(x.docs)), key=PostingList.doc)
-        reach, pivot = 0.0, None
-        for x in live:
-            reach += x.most
-            if reach * (1 + 1e-12) >= floor and (len(best) < k or reach * (1 + 1e-12) > least):
-                pivot = x.docs[x.at]
-                break
-        if pivot is None:
-            return [(s, -d) for s, d in sorted(best, reverse=True)]
-        # No document before the pivot can enter; what its blocks hold may rule out more.
-        bound, goal = 0.0, None
-        for x in lists:
-            if x.at == len(x.docs):
-                continue
-            upto = x.docs[x.at]
-            if upto <= pivot:
-                x.seek(pivot)
-                if x.at == len(x.docs):
-                    continue
-                block = x.at // BLOCK_POSTINGS
-                bound += x.bounds[block]
-                upto = x.docs[min(len(x.docs), (block + 1) * BLOCK_POSTINGS) - 1] + 1
-            goal = upto if goal is None else min(goal, upto)
-        if bound < floor or len(best) == k and bound <= least:
-            for x in lists:
-                if x.at < len(x.docs) and x.docs[x.at] < goal:
-                    x.seek(goal)
-            continue
-        score = 0.0
-        for x in lists:
-            if x.at < len(x.docs) and x.docs[x.at] == pivot:
-                score += x.scores[x.at]
-                x.at += 1
-        if score > 0:
-            if len(best) < k:
-                heapq.heappush(best, (score, -pivot))
-            elif (score, -pivot) > best[0]:
-                heapq.heapreplace(best, (score, -pivot))
-            least = best[0][0] if len(best) == k else 0.0
+    if len(ids) > k:
+        floor = max(floor, np.partition(scores, -k)[-k])
+    found = np.flatnonzero((scores >= floor) & (scores > 0))
+    found = found[np.argsort(-scores[found], kind="stable")][:k]
+    return list(zip((-scores[found]).tolist(), ids[found].tolist(), strict=True))
 
 
 def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TOP) -> DataFrame:
@@ -198,68 +156,57 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
     ``queries`` has rows ``(query, term, weight)``. A query without terms in the
     index has no rows. Equal scores are ranked by id.
     """
-    blocks = max(1, -(-queries.select("query").distinct().count() // QUERY_BLOCK))
-    block = F.pmod(F.xxhash64("query"), F.lit(blocks))
-    asked = queries.withColumn("block", block).groupBy("term", "block").agg(
-        F.collect_list(F.struct("query", "weight")).alias("asked"))  # at most the queries of a block
-    everywhere = asked.select("block").distinct().select(F.lit(b"").alias("term"), "block", F.lit(None).alias("asked"))
-    asked = asked.unionByName(everywhere)
-
-    def answer(table: pa.Table) -> pa.Table:
-        rows = table.select(["shard", "term", "postings", "blocks", "asked"]).to_pylist()
+
+    def answer(batches):
         best: dict[int, list[tuple[float, int]]] = {}
-        for _, shard in groupby(sorted(rows, key=lambda r: (r["shard"], r["term"])), key=lambda r: r["shard"]):
-            documents = np.frombuffer(next(shard)["postings"], DOCUMENT)  # the empty term comes first
-            by_query: dict[int, list] = {}
-            for row in shard:
-                read = {w: read_postings(row["postings"], row["blocks"], w, documents["length"], mean_length)
-                        for w in {q["weight"] for q in row["asked"]}}
-                for q in row["asked"]:
-                    by_query.setdefault(q["query"], []).append(read[q["weight"]])
-            for q, lists in by_query.items():
-                held = best.setdefault(q, [])
-                floor = -held[-1][0] if len(held) == k else 0.0
-                found = search_shard([PostingList(*x) for x in lists], k, floor)
-                held[:] = sorted(held + [(-score, int(documents["doc"][row])) for score, row in found])[:k]
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {name: batch.column(name)[at] for name in batch.schema.names}
+                ids = np.frombuffer(row["documents"].as_py(), DOCUMENT)["doc"]
+                for query, scores in score_shard(row, row, mean_length):
+                    held = best.setdefault(query, [])
+                    floor = -held[-1][0] if len(held) == k else 0.0
+                    held[:] = sorted(held + best_documents(ids, scores, k, floor))[:k]
         found = [(q, doc, -score) for q, held in best.items() for score, doc in held]
         columns = zip(*found, strict=True) if found else ([], [], [])
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
-                        names=["query", "doc_id", "score"])
-
-    together = F.floor(F.shiftright("shard", 24) / PARTITIONS_TOGETHER).alias("shards")
-    best = index.join(asked, "term").select(together, "block", "shard", "term", "postings", "blocks", "asked").groupBy(
-        "shards", "block").applyInArrow(answer, "query bigint, doc_id bigint, score double")
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
+            names=["query", "doc_id", "score"])
+
+    said = queries.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("said"))  # the words of one text
+    folder = run_folder(index.sparkSession, "search-queries")
+    said.mapInArrow(pack_queries, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
+    blocks = index.sparkSession.read.parquet(f"{folder}/blocks")
+    shards = index.select("documents", "terms", "n_docs", "postings")
+    best = shards.crossJoin(blocks).mapInArrow(answer, "query bigint, doc_id bigint, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     best = best.groupBy("query", "doc_id").agg(F.max("score").alias("score"))
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")
 
 
-def telling_terms(docs: DataFrame, counts: DataFrame, n_docs: int, mean_length: float, n_terms: int = QUERY_TERMS) -> DataFrame:
-    """Queries from whole texts: the ``n_terms`` words of each with the largest BM25 weights, as ``(query, term, weight)``."""
+def text_queries(docs: DataFrame, counts: DataFrame, n_docs: int) -> DataFrame:
+    """Queries from whole texts: every distinct word of each with its BM25 weight, as ``(query, term, weight)``."""
 
     def start():
         def work(ids, texts):
-            rows = [(doc, t, n, found.total()) for doc, found in zip(ids, map(terms, texts), strict=True) for t, n in found.items()]
-            return zip(*rows, strict=True) if rows else [[], [], [], []]
+            rows = [(doc, t) for doc, found in zip(ids, map(terms, texts), strict=True) for t in found]
+            return zip(*rows, strict=True) if rows else [[], []]
 
         return work
 
-    said = map_rows(id_and_text(docs), {"query": "bigint", "term": "binary", "count": "bigint", "length": "bigint"}, start)
+    said = map_rows(id_and_text(docs), {"query": "bigint", "term": "binary"}, start)
     weight = F.log(1 + (n_docs - F.col("n_docs") + 0.5) / (F.col("n_docs") + 0.5))
-    telling = F.col("weight") * F.col("count") / (F.col("count") + K1 * (1 - B + B * F.col("length") / mean_length))
-    order = Window.partitionBy("query").orderBy(F.desc("telling"), "term")  # the words of one text
-    said = said.join(counts, "term").withColumn("weight", weight).withColumn("telling", telling)
-    return said.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_terms).select("query", "term", "weight")
+    return said.join(counts, "term").select("query", "term", weight.alias("weight"))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
-    """For every hundredth document, the ten that rank first when it is the query, among all documents."""
+    """For every hundredth document, the ten that rank first when its whole text is the query, among all documents."""
     docs, folder = spark.read.parquet(table_path(base, "documents")), run_folder(spark, "search")
     index = build_index(docs, folder)
-    index.groupBy("term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_words").alias("n_words")).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    n_docs, n_words = counts.where(F.length("term") == 0).select("n_docs", "n_words").first() or (0, 0)
-    mean_length = max(1.0, n_words / max(1, n_docs))
+    said = index.select(F.explode(F.arrays_zip("terms", "n_docs")).alias("said")).select("said.terms", "said.n_docs")
+    counts = said.groupBy(F.col("terms").alias("term")).agg(F.sum("n_docs").alias("n_docs"))
+    n_docs, n_words = index.agg(F.sum("n_documents"), F.sum("n_words")).first()
+    mean_length = max(1.0, (n_words or 0) / max(1, n_docs or 0))
     asking = docs.where(F.col("doc_id") % 100 == 0)
-    telling_terms(asking, counts, n_docs, mean_length).write.parquet(f"{folder}/queries")
+    text_queries(asking, counts, n_docs or 0).write.parquet(f"{folder}/queries")
     return search(index, spark.read.parquet(f"{folder}/queries"), mean_length)

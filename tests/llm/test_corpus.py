@@ -35,7 +35,7 @@ def test_near_duplicates(spark, odd_docs, no_docs):
 
 
 def test_search_is_exact(spark, odd_docs, no_docs, monkeypatch):
-    monkeypatch.setattr(text_search, "BLOCK_POSTINGS", 2)
+    monkeypatch.setattr(text_search, "SHARD_DOCUMENTS", 20)
     rows = [(i, f"{'common ' * (i % 7 + 1)}{'rare' if i % 5 == 0 else 'other'} word{i % 11}", "a") for i in range(300, 420)]
     docs = odd_docs.drop("n_words").unionByName(spark.createDataFrame(rows, SCHEMA))
     index = text_search.build_index(docs, run_folder(spark, "test-search"))
@@ -52,6 +52,19 @@ def test_search_is_exact(spark, odd_docs, no_docs, monkeypatch):
     assert text_search.build_index(no_docs, run_folder(spark, "test-search")).count() == 0
 
 
+def test_search_asks_for_every_word(spark, tmp_path):
+    # Made up: one document has the query's 40 rare words, the other has 60 less rare ones and is found by them.
+    rare, usual = ([f"{kind}{i}" for i in range(n)] for kind, n in (("rare", 40), ("usual", 60)))
+    texts = {100: rare + usual, 1: rare + [f"own{i}" for i in range(20)], 2: usual, 3: usual[:30] + ["else"] * 30}
+    spark.createDataFrame([(i, " ".join(t), "a") for i, t in texts.items()], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    mean = sum(map(len, texts.values())) / len(texts)
+    weight = {t: math.log(1 + (4 - n + 0.5) / (n + 0.5)) for t in texts[100] for n in [sum(t in x for x in texts.values())]}
+    score = lambda x: sum(w * 2.2 / (1 + 1.2 * (0.25 + 0.75 * len(x) / mean)) for t, w in weight.items() if t in x)
+    found = text_search.similar_documents(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == sorted(texts, key=lambda i: -score(texts[i]))
+    assert [r.score for r in found] == pytest.approx(sorted(map(score, texts.values()), reverse=True))
+
+
 def test_ledger_scans_new_texts_only(spark, odd_docs, no_docs):
     ledger = f"{run_folder(spark, 'test-ledger')}/ledger"
     # Made up for the test: none of these is a real credential.
