@@ -20,8 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs, run_folder(spark, "near-duplicates"))
+    """Keep one document of each group of near copies, by their runs of five words."""
+    return near_duplicates.drop_near_duplicates(docs, run_folder(spark, "near-duplicates"), width=5)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from eventide.operators.identity import connected_components
 from eventide.session import run_folder
 from eventide.sources.tables import table_path
 
+#: Words in a shingle, unless a caller asks for another width.
 SHINGLE = 4
 #: Least similarity in percent: intersection over union.
 SIMILAR = 80
@@ -67,9 +68,9 @@ def sketch(found: set[tuple[bytes, ...]]) -> tuple[bytes | None, list[int], list
 SKETCHED = {"doc_id": "bigint", "n_shingles": "bigint", "digest": "binary", "first": "array<bigint>", "second": "array<bigint>"}
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     def work(ids, texts):
-        sets = [shingles(t) for t in texts]
+        sets = [shingles(t, width) for t in texts]
         return [ids, list(map(len, sets)), *zip(*map(sketch, sets), strict=True)]
 
     return map_rows(docs, SKETCHED, lambda: work)
@@ -80,7 +81,7 @@ def similar(a: set, b: set, percent: int = SIMILAR) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose texts' full shingle sets are similar."""
 
     def start():
@@ -90,8 +91,8 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             linked = []
             for other, text, hub_text in zip(b, text_a, text_b, strict=True):
                 if last[0] != other:
-                    last[:] = other, shingles(hub_text)
-                linked.append(similar(shingles(text), last[1]))
+                    last[:] = other, shingles(hub_text, width)
+                linked.append(similar(shingles(text, width), last[1]))
             return [[x for x, y in zip(a, linked, strict=True) if y], [x for x, y in zip(b, linked, strict=True) if y]]
 
         return work
@@ -106,7 +107,7 @@ def size_allows(a: str, b: str) -> F.Column:
     return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
 
 
-def rare_shingles(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def rare_shingles(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """``(key, node, size, part, at)``: the shingles that a node must share one of with any node it is similar to.
 
     With shingles sorted from the rarest to the most common, two similar sets
@@ -114,7 +115,8 @@ def rare_shingles(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     first common shingle, ``at``, limits what they can share. A passage that
     many documents hold comes late in this order and so makes no candidates of them.
     """
-    hashed = lambda ids, found: [ids, [[xxhash.xxh3_64_intdigest(b" ".join(s)) - (1 << 63) for s in shingles(t)] for t in found]]
+    keys = lambda text: [xxhash.xxh3_64_intdigest(b" ".join(s)) - (1 << 63) for s in shingles(text, width)]
+    hashed = lambda ids, found: [ids, list(map(keys, found))]
     sets = map_rows(texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"),
                     {"node": "bigint", "keys": "array<bigint>"}, lambda: hashed)
     said = sets.select("node", F.explode("keys").alias("key"))
@@ -142,9 +144,11 @@ def pairs_across(rows: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("x_node", "node").alias("a"), F.least("x_node", "node").alias("b")).distinct()
 
 
-def link_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def link_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
+                   width: int = SHINGLE) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row; tables between the steps go below ``folder``.
 
+    Texts are compared by their runs of ``width`` words.
     ``component_id`` is the smallest id reachable over links, its own included,
     and ``kept`` marks that document. Null and empty texts have no shingles and
     link with nothing. Rows with equal ids are taken for one document. Rows
@@ -158,7 +162,7 @@ def link_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = id_and_text(docs, id_col, text_col)
-    sketched = store(sketch_documents(rows), "sketches")
+    sketched = store(sketch_documents(rows, width), "sketches")
     nodes = sketched.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("first").alias("first"),
         F.first("second").alias("second"))
@@ -177,7 +181,7 @@ def link_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
                   .dropDuplicates(["doc_id"]), "texts")
     tried = members.where((F.col("node") != F.col("hub.node")) & size_allows("size", "hub.size"))
     tried = store(tried.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "hub_pairs")
-    links = store(confirm(tried, texts), "hub_links")
+    links = store(confirm(tried, texts, width), "hub_links")
     parts = store(components(spark, links), "hub_components")
 
     # Nodes that share a bucket across components: find every further similar pair by their rarest shingles.
@@ -185,9 +189,9 @@ def link_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_co
         "key", "node", "size", F.coalesce("component", "node").alias("part"))
     several = placed.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
     open_nodes = store(placed.join(several, "key").select("node", "size", "part").distinct(), "open_nodes")
-    rare = store(rare_shingles(open_nodes, texts), "rare_shingles")
+    rare = store(rare_shingles(open_nodes, texts, width), "rare_shingles")
     rest = store(pairs_across(rare).join(tried, ["a", "b"], "left_anti"), "other_pairs")
-    links = links.unionByName(store(confirm(rest, texts), "other_links"))
+    links = links.unionByName(store(confirm(rest, texts, width), "other_links"))
     parts = store(components(spark, links), "components")
 
     owners = nodes.select("digest", "node").join(parts, "node", "left").select(
@@ -204,12 +208,12 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     return connected_components(spark, ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def drop_near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE) -> DataFrame:
     """The rows of ``docs`` without all but one document of each group, with all their columns."""
-    kept = link_documents(docs, folder).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = link_documents(docs, folder, width=width).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that each document belongs to; one of each group is kept."""
-    return link_documents(spark.read.parquet(table_path(base, "documents")), run_folder(spark, "near-duplicates"))
+    return link_documents(spark.read.parquet(table_path(base, "documents")), run_folder(spark, "near-duplicates"), width=4)

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventide.llm import chat, mixing, near_duplicates, secret_ledger, text_search
 from eventide.session import run_folder
 
@@ -34,6 +35,18 @@ def test_near_duplicates(spark, odd_docs, no_docs):
     assert near_duplicates.link_documents(no_docs, run_folder(spark, "test-near")).count() == 0
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    # Made up: two changed words leave 80 % or more of the runs of four words in common, but not of the runs of five.
+    words = [f"v{i}" for i in range(79)]
+    changed = [f"other{i}" if i in (20, 50) else w for i, w in enumerate(words)]
+    a, b = " ".join(words), " ".join(changed)
+    alike = lambda width: near_duplicates.similar(*(near_duplicates.shingles(t.encode(), width) for t in (a, b)))
+    assert alike(4) and not alike(5)
+    docs = spark.createDataFrame([(1, a, "a"), (2, b, "a"), (3, a, "a")], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()) == [1, 2]
+    assert near_duplicates.drop_near_duplicates(docs, run_folder(spark, "test-near"), width=4).count() == 1
+
+
 def test_search_is_exact(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(text_search, "SHARD_DOCUMENTS", 20)
     rows = [(i, f"{'common ' * (i % 7 + 1)}{'rare' if i % 5 == 0 else 'other'} word{i % 11}", "a") for i in range(300, 420)]
