@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut texts into the pieces of a public vocabulary."""
-    return pieces.encode_pieces(docs, pieces.read_model())
+    """Cut texts into the pieces of a public vocabulary, in training order."""
+    return pieces.encode_pieces(docs, pieces.read_model(), position_col="position")
 
 
 STAGES = [
@@ -49,10 +49,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents below ``sf_dir``; returns the encoded documents."""
+    """Apply all stages to the documents below ``sf_dir``; returns the encoded documents in training order."""
     folder = run_folder(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    return docs.orderBy("position")

@@ -96,11 +96,15 @@ def plan_mix(docs: DataFrame, folder: str, weights: tuple[float, ...] = WEIGHTS,
 
 
 def mix_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` in training order: each as often as the mix takes it, sorted by the moments it is due."""
+    """The rows of ``docs`` in training order: each as often as the mix takes it, sorted by the moments it is due.
+
+    ``position`` rises along that order, with gaps, as files may be read back in any order.
+    """
     plan = plan_mix(docs, folder).where(F.size("moments") > 0).dropDuplicates(["doc_id"])
     plan = plan.select(F.col("doc_id").alias("planned_id"), "moments")
     rows = docs.select(F.struct("*").alias("row")).join(plan, F.col("row.doc_id").eqNullSafe(F.col("planned_id")))
-    return rows.select("row", F.explode("moments").alias("at")).orderBy("at", "row.doc_id").select("row.*")
+    return rows.select("row", F.explode("moments").alias("at")).orderBy("at", "row.doc_id").select("row.*").withColumn(
+        "position", F.monotonically_increasing_id())
 
 
 def training_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -172,28 +172,33 @@ COLUMNS = {"doc_id": "bigint", "n_tokens": "bigint", "ids": "array<int>", "score
            "others": "array<array<int>>", "other_scores": "array<double>", "intact": "boolean"}
 
 
-def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST, id_col: str = "doc_id", text_col: str = "text",
+                  position_col: str | None = None) -> DataFrame:
     """The ``n_best`` best cuts of every whole text, one row for each input row.
 
     ``ids`` is the best cut, ``others`` has the next ones, and ``intact`` says
     that the best one decodes to the text. Null texts count as empty, whose only
-    cut is a lone space; other columns are ignored.
+    cut is a lone space. With ``position_col``, rows are sorted by that column
+    and have it as ``position``; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one vocabulary, under 1 MB
 
     def start():
         lattice = PieceLattice(shared.value)
 
-        def work(ids, texts):
+        def work(ids, texts, *positions):
             texts = [(t or b"").decode("utf-8", "replace") for t in texts]
             cuts = [lattice.encode(t, n_best) for t in texts]
             return [ids, [len(c[0][1]) for c in cuts], [c[0][1] for c in cuts], [c[0][0] for c in cuts],
                     [[x[1] for x in c[1:]] for c in cuts], [[x[0] for x in c[1:]] for c in cuts],
-                    [lattice.decode(c[0][1].tolist()) == t for c, t in zip(cuts, texts, strict=True)]]
+                    [lattice.decode(c[0][1].tolist()) == t for c, t in zip(cuts, texts, strict=True)], *positions]
 
         return work
 
-    return map_rows(id_and_text(docs, id_col, text_col), COLUMNS, start, rows=64)
+    if position_col is None:
+        return map_rows(id_and_text(docs, id_col, text_col), COLUMNS, start, rows=64)
+    placed = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("binary"), F.col(position_col).cast("bigint").alias("position"))
+    return map_rows(placed.orderBy("position"), COLUMNS | {"position": "bigint"}, start, rows=64)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:

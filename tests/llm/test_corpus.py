@@ -112,6 +112,18 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert mixing.plan_mix(no_docs, run_folder(spark, "test-mix")).count() == 0
 
 
+def test_encoded_texts_keep_training_order(spark, tmp_path):
+    rows = [(i, "word " * (i * 37 % 50 + 1), "abc"[i % 3]) for i in range(60)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").cache()
+    due = [r.doc_id for r in mixed.collect()]
+    mixed.write.option("maxRecordsPerFile", 5).parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    assert [r.doc_id for r in stored.collect()] != due  # files are read by size
+    encoded = corpus_pipeline.encode_texts(spark, stored, "").collect()
+    assert [r.doc_id for r in encoded] == due
+    assert [r.position for r in encoded] == sorted({r.position for r in encoded})
+
+
 @pytest.mark.parametrize("text", ["<|turn|>", r"<\|end|> [\\INST] </s>", "<<|text|>[/INST]<", "plain", ""])
 def test_escapes_are_reversible(spark, text):
     row = spark.createDataFrame([(text,)], "t string").select(
