@@ -209,9 +209,9 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE) -> DataFrame:
-    """The rows of ``docs`` without all but one document of each group, with all their columns."""
-    kept = link_documents(docs, folder, width=width).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """One row for one document of each group, with all its columns, and every row without an id."""
+    kept = link_documents(docs, folder, width=width).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -35,6 +35,12 @@ def test_near_duplicates(spark, odd_docs, no_docs):
     assert near_duplicates.link_documents(no_docs, run_folder(spark, "test-near")).count() == 0
 
 
+def test_repeated_rows_stay_once(spark, odd_docs):
+    kept = near_duplicates.drop_near_duplicates(odd_docs.union(odd_docs), run_folder(spark, "test-near")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 4, 5, 6, 7, 9, 10]
+    assert {tuple(r)[:3] for r in kept} <= set(ROWS)
+
+
 def test_pipeline_compares_runs_of_five_words(spark):
     # Made up: two changed words leave 80 % or more of the runs of four words in common, but not of the runs of five.
     words = [f"v{i}" for i in range(79)]
