@@ -72,7 +72,7 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
     """Write the index below ``folder`` and read it back.
 
     Null texts count as empty. Rows without an id are left out, as no result
-    could name them. Rows with equal ids are ranked one by one, and the best counts.
+    could name them. Rows with equal ids are scored one by one, and the best counts.
     """
 
     def run(batches):
@@ -141,8 +141,11 @@ def score_shard(shard: dict, block: dict, mean_length: float):
 def best_documents(ids: np.ndarray, scores: np.ndarray, k: int, floor: float = 0.0) -> list[tuple[float, int]]:
     """The ``k`` best documents as ``(-score, id)``, best first; of equal scores the smaller ids.
 
-    ``ids`` are sorted. Documents without a score, or below ``floor``, a score that ``k`` others have reached, are left out.
+    ``ids`` are sorted; of equal ones the best score counts. Documents without a score, or below ``floor``, a score that ``k`` others have reached, are left out.
     """
+    firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+    if len(firsts) < len(ids):
+        ids, scores = ids[firsts], np.maximum.reduceat(scores, firsts)
     if len(ids) > k:
         floor = max(floor, np.partition(scores, -k)[-k])
     found = np.flatnonzero((scores >= floor) & (scores > 0))
@@ -154,7 +157,7 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
     """``(query, rank, doc_id, score)``: the ``k`` best documents for each query.
 
     ``queries`` has rows ``(query, term, weight)``. A query without terms in the
-    index has no rows. Equal scores are ranked by id.
+    index has no rows. Rows that repeat count once. Equal scores are ranked by id.
     """
 
     def answer(batches):
@@ -166,14 +169,17 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
                 for query, scores in score_shard(row, row, mean_length):
                     held = best.setdefault(query, [])
                     floor = -held[-1][0] if len(held) == k else 0.0
-                    held[:] = sorted(held + best_documents(ids, scores, k, floor))[:k]
+                    merged: dict[int, float] = {}
+                    for score, doc in sorted(held + best_documents(ids, scores, k, floor)):
+                        merged.setdefault(doc, score)
+                    held[:] = [(score, doc) for doc, score in merged.items()][:k]
         found = [(q, doc, -score) for q, held in best.items() for score, doc in held]
         columns = zip(*found, strict=True) if found else ([], [], [])
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
             names=["query", "doc_id", "score"])
 
-    said = queries.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("said"))  # the words of one text
+    said = queries.repartition("query").distinct().groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("said"))  # the words of one text
     folder = run_folder(index.sparkSession, "search-queries")
     said.mapInArrow(pack_queries, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
     blocks = index.sparkSession.read.parquet(f"{folder}/blocks")

@@ -71,6 +71,16 @@ def test_search_is_exact(spark, odd_docs, no_docs, monkeypatch):
     assert text_search.build_index(no_docs, run_folder(spark, "test-search")).count() == 0
 
 
+def test_repeated_rows_take_one_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_search, "SHARD_DOCUMENTS", 16)
+    rows = [(100 + i, f"same words and {'more ' * i}", "a") for i in range(12)]
+    found = []
+    for n, docs in enumerate((rows, [r for r in rows for _ in range(4)])):
+        spark.createDataFrame(docs, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/{n}/documents.parquet")
+        found.append([r.doc_id for r in text_search.similar_documents(spark, f"{tmp_path}/{n}").orderBy("rank").collect()])
+    assert [len(set(x)) for x in found] == [10, 10]
+
+
 def test_search_asks_for_every_word(spark, tmp_path):
     # Made up: one document has the query's 40 rare words, the other has 60 less rare ones and is found by them.
     rare, usual = ([f"{kind}{i}" for i in range(n)] for kind, n in (("rare", 40), ("usual", 60)))
