@@ -191,6 +191,11 @@ def cumulative_revenue(orders: DataFrame, step: str = "1 minute", size: str = "1
         )
         .agg(F.sum(cents("amount")).alias("c"))
     )
+    return running_revenue(per_step, step_s, n_steps)
+
+
+def running_revenue(per_step: DataFrame, step_s: int, n_steps: int) -> DataFrame:
+    """Running sums of ``window_start, category, k, c``: the cents ``c`` of each period's step ``k``, counted from 1."""
     # One row per (period, category) holding its at most n_steps step sums.
     grouped = per_step.groupBy("window_start", "category").agg(
         F.min("k").alias("first_k"), F.collect_list(F.struct("k", "c")).alias("steps")
@@ -262,18 +267,21 @@ def abandoned_views(views: DataFrame, orders: DataFrame, within: str = "10 minut
 
     A view with a null user or product matches no order, so it is abandoned.
     """
+    return product_views(views, orders, "left_anti", within).select("user_id", "product_id", "category").distinct()
+
+
+def product_views(views: DataFrame, orders: DataFrame, how: str, within: str = "10 minutes") -> DataFrame:
+    """Product views followed by an order in [t, t + within] (``left_semi``) or by none (``left_anti``)."""
     within_s = seconds(within)
-    v = unique_views(views.where(F.col("page_type") == "product"), "user_id", "product_id", "category",
-                     "event_time").select(
-        "user_id", "product_id", "category", "event_time", _bucket(F.col("event_time"), within_s).alias("bucket")
-    )
+    v = unique_views(views.where(F.col("page_type") == "product"), "user_id", "product_id", "category", "page_type",
+                     "event_time").withColumn("bucket", _bucket(F.col("event_time"), within_s))
     o = _orders_by_bucket(unique_orders(orders, "user_id", "product_id", "amount", "event_time"),
                           within_s).drop("order_id", "amount")
     cond = (
         (v.user_id == o.o_user) & (v.product_id == o.o_product) & (v.bucket == o.bucket)
         & _within(v.event_time, o.o_time, within_s)
     )
-    return v.join(o, cond, "left_anti").select("user_id", "product_id", "category").distinct()
+    return v.join(o, cond, how).drop("bucket")
 
 
 def conversion_rate(cart: DataFrame, orders: DataFrame, within: str = "10 minutes") -> DataFrame:

@@ -94,8 +94,8 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "record_id", "user_id", "prod
                    "event_time", "valid", "reason"]
 
 
-def typed_stream(decoded: DataFrame, table: str) -> DataFrame:
-    """Valid decoded messages of one commerce topic as rows of that stream's table."""
+def typed_stream(decoded: DataFrame, table: str, *others: str) -> DataFrame:
+    """Valid decoded messages of one commerce topic as rows of that stream's table, with the columns ``others`` beside."""
     topic = STREAM_TOPIC[table]
     rows = decoded.where((F.col("topic") == topic) & F.col("valid"))
     cols = []
@@ -106,7 +106,7 @@ def typed_stream(decoded: DataFrame, table: str) -> DataFrame:
             cols.append(F.col("event_time"))
         else:
             cols.append(J.get(F.col("_doc"), field.name, field.dataType.simpleString()).alias(field.name))
-    return rows.select(*cols)
+    return rows.select(*cols, *others)
 
 
 def route_events(frames: dict[str, DataFrame]) -> DataFrame:
