@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide.functions import jsonval as J
 from eventide.functions.timefmt import ts_literal
 from eventide.operators.dedup import raw_records
-from eventide.operators.sequence import as_of_totals
+from eventide.operators.sequence import HOUR, as_of_totals
 
 # Data dictionary of lead enum fields: the allowed entries, in order.
 LEAD_DICTIONARY = {
@@ -155,7 +155,7 @@ def backlog(offsets: DataFrame, messages: DataFrame, lag_limit: int = 10_000) ->
                          F.col("invalid").cast("bigint").alias("bad"))
     probes = offsets.select("consumer_group", "topic", "partition", "committed_offset", "observed_at")
     j = as_of_totals(ev, probes, ["topic", "partition"], "published_at", "observed_at",
-                     {"max_offset": ("offset", "max"), "dead": ("bad", "sum")})
+                     {"max_offset": ("offset", "max"), "dead": ("bad", "sum")}, HOUR)
     end = F.coalesce(F.col("max_offset") + 1, F.lit(0))
     part_lag = F.when(F.col("committed_offset").isNull(), end).otherwise(end - F.col("committed_offset"))
     per = j.select("consumer_group", "observed_at", part_lag.alias("lag"),

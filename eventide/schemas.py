@@ -27,6 +27,8 @@ S, I, L, D, T, B = StringType(), IntegerType(), LongType(), DoubleType(), Timest
 
 SHOP_PRODUCTS = _schema(("product_id", S), ("product_name", S), ("category", S), ("price", DecimalType(10, 2)))
 
+SHOP_PRICES = _schema(("product_id", S), ("valid_from", T), ("price", DecimalType(10, 2)))
+
 SHOP_ORDERS = _schema(
     ("order_id", S), ("user_id", S), ("product_id", S), ("product_name", S), ("category", S),
     ("quantity", I), ("amount", D), ("status", S), ("event_time", T),
@@ -76,6 +78,7 @@ PROGRAMS_RAW = _schema(*_KEY, ("program_id", I), ("name", S), *_AUDIT)
 
 TABLES: dict[str, StructType] = {
     "shop_products": SHOP_PRODUCTS,
+    "shop_prices": SHOP_PRICES,
     "shop_orders": SHOP_ORDERS,
     "shop_views": SHOP_VIEWS,
     "shop_cart": SHOP_CART,

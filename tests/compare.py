@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(value):
         value = value.item()
     if isinstance(value, np.ndarray):
         value = value.tolist()
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
