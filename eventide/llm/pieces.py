@@ -13,7 +13,9 @@ the least.
 
 from __future__ import annotations
 
+import functools
 import heapq
+import itertools
 import math
 import os
 import re
@@ -28,7 +30,8 @@ from eventide.sources.tables import table_path
 SPACE = "▁"  # stands for a space within pieces
 WORD = re.compile(" +[^ ]*")
 N_BEST = 3
-CACHED_WORDS = 300_000
+#: Words that a Python process remembers, about 200 bytes each.
+CACHED_WORDS = 600_000
 
 
 NO_PIECE = (-math.inf, b"")
@@ -140,9 +143,10 @@ class PieceLattice:
     def encode(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
         """The ``n`` best cuts of a text, fewer if it has fewer: score and ids, best first."""
         words = WORD.findall(" " + text)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
         known = self.known
+        if len(known) > CACHED_WORDS:
+            for w in list(itertools.islice(known, CACHED_WORDS // 4)):  # the oldest
+                del known[w]
         for w in words:
             if w not in known:
                 known[w] = self.best_cut(w)
@@ -168,6 +172,12 @@ class PieceLattice:
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
+@functools.lru_cache(maxsize=1)
+def shared_lattice(model: bytes) -> PieceLattice:
+    """One lattice, with the words it knows, for all tasks of a Python process."""
+    return PieceLattice(model)
+
+
 COLUMNS = {"doc_id": "bigint", "n_tokens": "bigint", "ids": "array<int>", "score": "double",
            "others": "array<array<int>>", "other_scores": "array<double>", "intact": "boolean"}
 
@@ -184,7 +194,7 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST, id_col: s
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one vocabulary, under 1 MB
 
     def start():
-        lattice = PieceLattice(shared.value)
+        lattice = shared_lattice(shared.value)
 
         def work(ids, texts, *positions):
             texts = [(t or b"").decode("utf-8", "replace") for t in texts]
@@ -206,7 +216,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> Dat
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        lattice = PieceLattice(shared.value)
+        lattice = shared_lattice(shared.value)
         return lambda docs, ids: [docs, [None if x is None else lattice.decode(x) for x in ids]]
 
     return map_rows(encoded.select("doc_id", F.col(ids_col)), {"doc_id": "bigint", "text": "string"}, start)
