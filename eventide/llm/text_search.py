@@ -1,10 +1,11 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
 Each shard holds the postings of a few thousand documents in one row. Queries
-go to the shards in packed blocks, so postings are never shuffled. Within a
-shard, the scores of all its documents are added up for one query at a time, from all
-postings of all its words; whole texts as queries have hundreds of words, most
-of them in many documents, so skipping documents would cost more than it saves.
+go to the shards in packed blocks, so postings are never shuffled. Whole texts
+as queries have hundreds of words, most of them in many documents. So a shard
+first estimates the scores of all its documents for many queries at once, from
+all words, with a matrix product for the frequent ones; documents that could be
+among the best by their estimate are then scored exactly.
 Document counts and lengths are taken over all shards, so scores agree between
 them and the merged result is exact.
 """
@@ -35,9 +36,15 @@ SHARD_DOCUMENTS = 8192  # under 65,536, the rows that a posting can name
 SHARD_BYTES = 32 << 20
 #: Queries that go through a shard together.
 QUERY_BLOCK = 2048
+#: Queries of one task, whose best documents it holds.
+TASK_QUERIES = 16_384
 BLOCK = {"queries": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "asked": pa.list_(pa.int32()),
          "words": pa.list_(pa.binary()), "weights": pa.list_(pa.float64())}
 BLOCK_SCHEMA = "queries array<bigint>, sizes array<bigint>, asked array<int>, words array<binary>, weights array<double>"
+#: Queries that are scored together. Words in more than one of ``FREQUENT`` documents are scored by a matrix product.
+TOGETHER, FREQUENT = 256, 24
+#: Estimates add up at most 65,536 single-precision products that aren't negative, and are off by less than this share.
+MARGIN = 1 / 128
 TOP = 10
 K1, B = 1.2, 0.75
 
@@ -47,7 +54,7 @@ def terms(text: bytes | None) -> Counter:
 
 
 def build_shard(ids: list[int], texts: list[bytes | None]) -> pa.RecordBatch:
-    """One row of ``INDEX_SCHEMA``: some documents, their terms, and the postings of one term after the other."""
+    """One row of ``INDEX_SCHEMA``: some documents, their terms in byte order, and the postings of one term after the other."""
     order = sorted(range(len(ids)), key=ids.__getitem__)
     number: dict[bytes, int] = {}
     term, count, sizes = [], [], []
@@ -59,12 +66,15 @@ def build_shard(ids: list[int], texts: list[bytes | None]) -> pa.RecordBatch:
         count += found.values()
         sizes.append(len(found))
         documents["length"][row] = found.total()
-    term = np.array(term, np.int64)
+    names = sorted(number)
+    place = np.empty(len(names), np.int64)
+    place[[number[t] for t in names]] = np.arange(len(names))
+    term = place[np.array(term, np.int64)]
     postings = np.empty(len(term), POSTING)
     postings["row"] = np.repeat(np.arange(len(ids)), sizes)
     postings["count"] = count
     postings = postings[np.argsort(term, kind="stable")]
-    row = [len(ids), sum(count), documents.tobytes(), list(number), np.bincount(term, minlength=len(number)), postings.tobytes()]
+    row = [len(ids), sum(count), documents.tobytes(), names, np.bincount(term, minlength=len(number)), postings.tobytes()]
     return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, INDEX.values(), strict=True)], names=list(INDEX))
 
 
@@ -113,42 +123,93 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def score_shard(shard: dict, block: dict, mean_length: float):
-    """``(query, scores)`` for each query of a block: the scores of all documents of a shard.
-
-    ``shard`` and ``block`` have Arrow values of ``INDEX_SCHEMA`` and ``BLOCK_SCHEMA``.
-    A score is added up in the order of the query's words, so equal documents score the same anywhere.
-    """
-    lengths = np.frombuffer(shard["documents"].as_py(), DOCUMENT)["length"]
-    postings = np.frombuffer(shard["postings"].as_py(), POSTING)
-    count = postings["count"]
-    score = (K1 + 1) * count / (count + K1 * (1 - B + B * lengths[postings["row"]] / mean_length))
-    sizes = shard["n_docs"].values.to_numpy()
-    places = pc.index_in(block["words"].values, value_set=shard["terms"].values).fill_null(len(sizes)).to_numpy()
-    starts, sizes = np.append(np.cumsum(sizes) - sizes, 0)[places], np.append(sizes, 0)[places]
-    taken = spans(starts, sizes)
-    rows, score = postings["row"][taken].astype(np.int64), score[taken] * np.repeat(block["weights"].values.to_numpy(), sizes)
-    ends = np.cumsum(sizes).tolist()
-    cuts = [slice(a, b) for a, b in zip([0, *ends], ends, strict=False)]
-    rows, score = [rows[c] for c in cuts], [score[c] for c in cuts]
-    asked, at = block["asked"].values.to_pylist(), 0
-    for query, n in zip(block["queries"].as_py(), block["sizes"].as_py(), strict=True):
-        mine = asked[at : at + n]
-        at += n
-        yield query, np.bincount(np.concatenate([rows[i] for i in mine]), np.concatenate([score[i] for i in mine]), len(lengths))
-
-
-def best_documents(ids: np.ndarray, scores: np.ndarray, k: int, floor: float = 0.0) -> list[tuple[float, int]]:
+class Shard:
+    """The documents of one row of ``INDEX_SCHEMA``, ready to be scored for many queries."""
+
+    def __init__(self, row: dict, mean_length: float):
+        documents = np.frombuffer(row["documents"].as_py(), DOCUMENT)
+        postings = np.frombuffer(row["postings"].as_py(), POSTING)
+        self.ids, self.terms = documents["doc"], row["terms"].values
+        self.firsts = np.flatnonzero(np.diff(self.ids, prepend=self.ids[0] - 1))  # of rows with equal ids
+        count, self.rows = postings["count"], postings["row"].astype(np.int64)
+        self.score = (K1 + 1) * count / (count + K1 * (1 - B + B * documents["length"][self.rows] / mean_length))
+        # One more term, without postings, stands for the words that the shard lacks.
+        self.sizes = np.append(row["n_docs"].values.to_numpy(), 0)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        frequent = np.flatnonzero(self.sizes > len(self.ids) / FREQUENT)
+        self.column = np.full(len(self.sizes), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), len(self.ids)), np.float32)
+        taken = spans(self.starts[frequent], self.sizes[frequent])
+        self.table[np.repeat(np.arange(len(frequent)), self.sizes[frequent]), self.rows[taken]] = self.score[taken]
+        by_row = np.argsort(postings["row"], kind="stable")
+        self.said, self.said_score = np.repeat(np.arange(len(self.sizes)), self.sizes)[by_row], self.score[by_row]
+        self.n_said = np.bincount(self.rows, minlength=len(self.ids))
+        self.said_at = np.cumsum(self.n_said) - self.n_said
+        self.weight = np.zeros(len(self.sizes))
+
+    def estimate(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+        """The scores of all documents for ``n`` queries, right to ``MARGIN``: frequent words by a matrix product, others by their postings."""
+        column = self.column[term]
+        often = column >= 0
+        width = len(self.table)
+        asked = np.bincount(query[often] * width + column[often], weight[often], n * width).reshape(n, width)
+        query, term, weight = query[~often], term[~often], weight[~often]
+        sizes = self.sizes[term]
+        taken = spans(self.starts[term], sizes)
+        place = np.repeat(query * len(self.ids), sizes) + self.rows[taken]
+        rest = np.bincount(place, self.score[taken] * np.repeat(weight, sizes), n * len(self.ids))
+        return asked.astype(np.float32) @ self.table + rest.reshape(n, -1)
+
+    def exact(self, rows: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The scores of some documents for one query, added up in the order of the terms, so equal documents score the same anywhere."""
+        np.add.at(self.weight, term, weight)
+        sizes = self.n_said[rows]
+        taken = spans(self.said_at[rows], sizes)
+        scores = np.bincount(np.repeat(np.arange(len(rows)), sizes), self.weight[self.said[taken]] * self.said_score[taken], len(rows))
+        self.weight[term] = 0
+        return scores
+
+    def search(self, block: dict, best: dict[int, list[tuple[float, int]]], k: int) -> None:
+        """Merge this shard's documents into the ``k`` best of each query of a block (``BLOCK_SCHEMA``), as ``(-score, id)``.
+
+        Only documents whose estimate could reach the ``k`` best so far are scored exactly.
+        """
+        places = pc.index_in(block["words"].values, value_set=self.terms).fill_null(len(self.terms)).to_numpy()
+        asked, weights = block["asked"].values.to_numpy(), block["weights"].values.to_numpy()
+        queries, sizes = block["queries"].as_py(), block["sizes"].values.to_numpy()
+        ends = np.cumsum(sizes)
+        for at in range(0, len(queries), TOGETHER):
+            n = len(queries[at : at + TOGETHER])
+            words = asked[ends[at] - sizes[at] : ends[at + n - 1]]
+            term, weight = places[words], weights[words]
+            scores = self.estimate(np.repeat(np.arange(n), sizes[at : at + n]), term, weight, n)
+            held = [best.setdefault(q, []) for q in queries[at : at + n]]
+            floor = np.array([-h[-1][0] if len(h) == k else 0.0 for h in held])
+            short = np.flatnonzero(floor == 0)
+            if len(self.firsts) > k and len(short):
+                one_each = scores[short] if len(self.firsts) == len(self.ids) else np.maximum.reduceat(scores[short], self.firsts, axis=1)
+                floor[short] = np.partition(one_each, -k, axis=1)[:, -k]
+            hit, rows = np.nonzero((scores >= floor[:, None] * (1 - MARGIN)) & (scores > 0))
+            cuts = np.searchsorted(hit, np.arange(n + 1))
+            begins = ends[at : at + n] - sizes[at : at + n] - (ends[at] - sizes[at])
+            for i in np.flatnonzero(np.diff(cuts)).tolist():
+                mine, found = slice(begins[i], begins[i] + sizes[at + i]), rows[cuts[i] : cuts[i + 1]]
+                merged: dict[int, float] = {}
+                for score, doc in sorted(held[i] + best_documents(self.ids[found], self.exact(found, term[mine], weight[mine]), k)):
+                    merged.setdefault(doc, score)
+                held[i][:] = [(score, doc) for doc, score in merged.items()][:k]
+
+
+def best_documents(ids: np.ndarray, scores: np.ndarray, k: int) -> list[tuple[float, int]]:
     """The ``k`` best documents as ``(-score, id)``, best first; of equal scores the smaller ids.
 
-    ``ids`` are sorted; of equal ones the best score counts. Documents without a score, or below ``floor``, a score that ``k`` others have reached, are left out.
+    ``ids`` are sorted; of equal ones the best score counts. Documents without a score are left out.
     """
     firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
     if len(firsts) < len(ids):
         ids, scores = ids[firsts], np.maximum.reduceat(scores, firsts)
-    if len(ids) > k:
-        floor = max(floor, np.partition(scores, -k)[-k])
-    found = np.flatnonzero((scores >= floor) & (scores > 0))
+    found = np.flatnonzero(scores > 0)
     found = found[np.argsort(-scores[found], kind="stable")][:k]
     return list(zip((-scores[found]).tolist(), ids[found].tolist(), strict=True))
 
@@ -162,17 +223,13 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
 
     def answer(batches):
         best: dict[int, list[tuple[float, int]]] = {}
+        number, shard = None, None
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
-                ids = np.frombuffer(row["documents"].as_py(), DOCUMENT)["doc"]
-                for query, scores in score_shard(row, row, mean_length):
-                    held = best.setdefault(query, [])
-                    floor = -held[-1][0] if len(held) == k else 0.0
-                    merged: dict[int, float] = {}
-                    for score, doc in sorted(held + best_documents(ids, scores, k, floor)):
-                        merged.setdefault(doc, score)
-                    held[:] = [(score, doc) for doc, score in merged.items()][:k]
+                if row["shard"] != number:  # a shard's rows follow each other, one for each block
+                    number, shard = row["shard"], Shard(row, mean_length)
+                shard.search(row, best, k)
         found = [(q, doc, -score) for q, held in best.items() for score, doc in held]
         columns = zip(*found, strict=True) if found else ([], [], [])
         yield pa.RecordBatch.from_arrays(
@@ -183,7 +240,9 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
     folder = run_folder(index.sparkSession, "search-queries")
     said.mapInArrow(pack_queries, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
     blocks = index.sparkSession.read.parquet(f"{folder}/blocks")
-    shards = index.select("documents", "terms", "n_docs", "postings")
+    n_queries = blocks.agg(F.sum(F.size("queries"))).first()[0] or 0
+    blocks = blocks.coalesce(1 + n_queries // TASK_QUERIES)  # a shard is made ready once in each task
+    shards = index.select(F.monotonically_increasing_id().alias("shard"), "documents", "terms", "n_docs", "postings")
     best = shards.crossJoin(blocks).mapInArrow(answer, "query bigint, doc_id bigint, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     best = best.groupBy("query", "doc_id").agg(F.max("score").alias("score"))

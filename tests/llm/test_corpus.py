@@ -3,6 +3,8 @@
 import math
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,26 @@ def test_search_asks_for_every_word(spark, tmp_path):
     assert [r.score for r in found] == pytest.approx(sorted(map(score, texts.values()), reverse=True))
 
 
+def test_few_documents_are_scored_exactly(monkeypatch):
+    # Made-up texts: every word is in many documents, so each query shares words with all of them.
+    texts = [" ".join(f"w{i * j % 97}" for j in range(1, 40)).encode() for i in range(1, 2001)]
+    scored = []
+    exact = text_search.Shard.exact
+    monkeypatch.setattr(text_search.Shard, "exact", lambda self, rows, *a: scored.append(len(rows)) or exact(self, rows, *a))
+    said = [[{"term": t, "weight": 1.0 + len(t)} for t in sorted(text_search.terms(x))] for x in texts[:300]]
+    kind = pa.list_(pa.struct([("term", pa.binary()), ("weight", pa.float64())]))
+    queries = pa.RecordBatch.from_arrays([pa.array(range(300), pa.int64()), pa.array(said, kind)], names=["query", "said"])
+    block, index = next(text_search.pack_queries([queries])), text_search.build_shard(list(range(2000)), texts)
+    row = {name: batch.column(name)[0] for batch in (index, block) for name in batch.schema.names}
+    shard, best = text_search.Shard(row, 39.0), {}
+    shard.search(row, best, 10)
+    assert len(scored) == 300 and sum(scored) < 300 * 2000 / 10
+    for query in (0, 7, 299):
+        term = np.array([shard.terms.to_pylist().index(w["term"]) for w in said[query]])
+        every = exact(shard, np.arange(2000), term, np.array([w["weight"] for w in said[query]]))
+        assert best[query] == sorted(zip((-every).tolist(), range(2000), strict=True))[:10]
+
+
 def test_ledger_scans_new_texts_only(spark, odd_docs, no_docs):
     ledger = f"{run_folder(spark, 'test-ledger')}/ledger"
     # Made up for the test: none of these is a real credential.
