@@ -32,6 +32,8 @@ WORD = re.compile(" +[^ ]*")
 N_BEST = 3
 #: Words that a Python process remembers, about 200 bytes each.
 CACHED_WORDS = 600_000
+#: Longer words are searched one by one.
+LONG_WORD = 32
 
 
 NO_PIECE = (-math.inf, b"")
@@ -67,6 +69,18 @@ class PieceLattice:
             for k in range(1, len(text)):
                 self.piece.setdefault(text[:k], NO_PIECE)
         self.byte_score = -math.log(size * total) - 1
+        # The same pieces as a tree over the characters of longer pieces: node after each character (0: none), and score and id of the piece there.
+        letters = sorted({c for text in self.piece if len(text) > 1 for c in text})
+        self.letters = dict(zip(map(ord, letters), map(chr, range(1, len(letters) + 1)), strict=True))
+        nodes = {text: n for n, text in enumerate((t for t in self.piece if len(t) > 1 or ord(t) in self.letters), 2)}
+        self.after = np.zeros((len(nodes) + 2, len(letters) + 1), np.int32)
+        self.node_score, self.node_id = np.full(len(nodes) + 2, -math.inf), np.zeros(len(nodes) + 2, np.int32)
+        for text, n in nodes.items():
+            self.after[nodes[text[:-1]] if len(text) > 1 else 1, ord(self.letters[ord(text[-1])])] = n
+            score, piece = self.piece[text]
+            if piece:
+                self.node_score[n], self.node_id[n] = score, int.from_bytes(piece, "little")
+        self.plain = re.compile("[" + re.escape("".join(c for c in letters if self.piece[c][1])) + f"]{{1,{LONG_WORD}}}")
         self.known: dict[str, tuple[float, bytes, float]] = {}
 
     def spell(self, character: str) -> tuple[float, bytes]:
@@ -140,6 +154,55 @@ class PieceLattice:
             ids.append(piece)
         return first[-1], b"".join(reversed(ids)), first[-1] - second[-1]
 
+    def best_cuts_of_many(self, words: list[str]) -> list[tuple[float, bytes, float]]:
+        """``best_cut`` of each of many words that match ``plain``, searched side by side."""
+        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+        sizes = np.array([len(words[i]) for i in order])
+        longest, n = int(sizes[0]), len(words)
+        chars = np.frombuffer("".join(words[i].translate(self.letters).ljust(longest, "\0") for i in order).encode("utf-32-le"), "<u4").reshape(n, longest).T.copy()
+        first, second = np.full((longest + 1, n), -math.inf), np.full((longest + 1, n), -math.inf)
+        start_of, id_of = np.zeros((longest + 1, n), np.int32), np.zeros((longest + 1, n), np.int32)
+        first[0] = 0.0
+        reach = np.searchsorted(-sizes, -np.arange(longest + 1), side="right")  # how many words have so many characters
+        for start in range(longest):
+            row = np.arange(reach[start + 1])
+            node = np.ones(len(row), np.int32)
+            for end in range(start + 1, longest + 1):
+                row, node = row[: (fit := np.searchsorted(row, reach[end]))], node[:fit]
+                node = self.after[node, chars[end - 1, row]]
+                go_on = np.flatnonzero(node)
+                if not len(go_on):
+                    break
+                row, node = row[go_on], node[go_on]
+                score = self.node_score[node]
+                total, other, best = first[start, row] + score, second[start, row] + score, first[end, row]
+                better = total > best
+                second[end, row] = np.where(better, np.maximum(best, other), np.maximum(second[end, row], total))
+                changed = row[better]
+                first[end, changed], start_of[end, changed], id_of[end, changed] = total[better], start, self.node_id[node[better]]
+        ids, at, column = np.zeros((n, longest), "<i4"), sizes.copy(), np.full(n, longest)
+        row = np.arange(n)
+        while len(row):
+            column[row] -= 1
+            ids[row, column[row]] = id_of[at[row], row]
+            at[row] = start_of[at[row], row]
+            row = row[at[row] > 0]
+        row = np.arange(n)
+        scores = first[sizes, row]
+        gaps = scores - second[sizes, row]
+        flat, width = ids.tobytes(), 4 * longest
+        out: list = [None] * n
+        for k, (i, score, begin, gap) in enumerate(zip(order, scores.tolist(), column.tolist(), gaps.tolist(), strict=True)):
+            out[i] = score, flat[k * width + 4 * begin : (k + 1) * width], gap
+        return out
+
+    def learn(self, texts: list[str]) -> None:
+        """Search all new words of some texts together, so that encoding them finds each word known."""
+        new = {w for t in texts for w in WORD.findall(" " + t)}.difference(self.known)
+        plain = list(filter(self.plain.fullmatch, new))
+        if plain:
+            self.known.update(zip(plain, self.best_cuts_of_many(plain), strict=True))
+
     def encode(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
         """The ``n`` best cuts of a text, fewer if it has fewer: score and ids, best first."""
         words = WORD.findall(" " + text)
@@ -198,6 +261,7 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = N_BEST, id_col: s
 
         def work(ids, texts, *positions):
             texts = [(t or b"").decode("utf-8", "replace") for t in texts]
+            lattice.learn(texts)
             cuts = [lattice.encode(t, n_best) for t in texts]
             return [ids, [len(c[0][1]) for c in cuts], [c[0][1] for c in cuts], [c[0][0] for c in cuts],
                     [[x[1] for x in c[1:]] for c in cuts], [[x[0] for x in c[1:]] for c in cuts],

@@ -89,6 +89,15 @@ def test_held_out_grades(spark, data_dir):
     assert right.first()[0] > 0.93
 
 
+def test_words_searched_together_have_their_best_cuts():
+    lattice = pieces.PieceLattice(pieces.read_model())
+    words = [" ", "  ", " a", " the", "   unhappiness", " ñandú", " 0x7f]^-\\", " x\ty\n", " Привет", " 東京", " \U0001f600", " " + "ab" * 40]
+    lattice.learn([" ".join(w[1:] for w in words), ""])
+    assert len(lattice.known) > 5 and all(found == lattice.best_cut(w) for w, found in lattice.known.items())
+    plain = [w for w in words if lattice.plain.fullmatch(w)]
+    assert {" a", "   unhappiness", " Привет"} < set(plain) and lattice.best_cuts_of_many(plain) == [lattice.best_cut(w) for w in plain]
+
+
 def test_pieces_are_best_and_come_back(spark, odd_docs, no_docs):
     lattice = pieces.PieceLattice(pieces.read_model())
 
