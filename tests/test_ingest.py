@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from eventide.plans.operations import WEBHOOK_KEY, webhook_ingest_raw
 from eventide.schemas import STREAM_ID, TABLES
-from eventide.session import run_folder
+from eventide.session import ensure_utc, run_folder
+from eventide.sources import landing
 from eventide.sources import topics as T
 from eventide.sources.tables import read_table
 from eventide.streaming.ingest import start_webhook_ingest
@@ -57,3 +58,17 @@ def test_webhook_stream_matches_batch_and_replays_nothing(spark, data_dir):
     assert spark.read.parquet(f"{raw_root}/leads_raw").count() == before
     dead = spark.read.parquet(f"{root}/dead")
     assert dead.where(F.col("reason").isNull()).count() == 0
+
+
+def test_many_small_exports_are_read_in_few_tasks(spark, tmp_path, monkeypatch):
+    ensure_utc(spark)
+    (tmp_path / "landing").mkdir()
+    for i in range(400):  # lead records made up for the test
+        (tmp_path / "landing" / f"{i}.json").write_text(f'{{"id":{i},"updatedAt":"2026-03-02T10:00:00","fullName":"Lead {i}"}}\n')
+    tasks, dedupe = [], landing.dedupe_exports
+    monkeypatch.setattr(landing, "dedupe_exports", lambda records: tasks.append(records.rdd.getNumPartitions()) or dedupe(records))
+    before = {key: spark.conf.get(key, None) for key in landing.SMALL_FILES}
+    landing.ingest_lead_exports(spark, f"{tmp_path}/landing", f"{tmp_path}/raw", f"{tmp_path}/checkpoint", "test")
+    assert len(tasks) == 1 and tasks[0] <= 8  # 32 files a task make 13
+    assert spark.read.parquet(f"{tmp_path}/raw").select("lead_id").distinct().count() == 400
+    assert {key: spark.conf.get(key, None) for key in landing.SMALL_FILES} == before
