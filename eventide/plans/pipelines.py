@@ -93,11 +93,12 @@ def refresh_marketing(spark: SparkSession, base: str, root: str) -> DataFrame:
         report.append(("ingest_webhooks", t, n))
         if n:
             raw[t] = raw[t].unionByName(spark.read.schema(TABLES[t]).parquet(f"{root}/raw/{t}"))
-    leads, acts, emails = (raw[t] for t in RAW_TABLES)
+    # Half of a raw row is its payload; only the curated copy of the email events needs it, so no other step shuffles it.
+    leads, acts, emails = (raw[t].drop("_payload", "_pipeline_version") for t in RAW_TABLES)
     leads = H.fill_partial_records(leads)
     persons = I.stitch(spark, leads)
     outputs = {
-        "curated/email_events": Q.dedupe_raw(emails),
+        "curated/email_events": Q.dedupe_raw(raw["email_events_raw"]),
         "curated/persons": persons,
         "curated/lead_attribute_history": H.attribute_history(leads),
         "curated/lead_stage_history": H.stage_history(acts),

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from eventide.functions.signing import hmac_sha256_hex
+from eventide.operators import history as H
+from eventide.operators import marts as M
 from eventide.plans import pipelines
 from eventide.session import ensure_utc, run_folder
 from eventide.sources import topics as T
@@ -37,7 +39,11 @@ def test_mended_letters_are_appended_once(spark):
     assert [r.offset for r in spark.read.parquet(f"{root}/replayed").collect()] == [1]
 
 
-def test_refresh_uses_the_ingested_records(spark, data_dir):
+def test_refresh_uses_the_ingested_records(spark, data_dir, monkeypatch):
+    used = []
+    for module, name in ((H, "lead_journey"), (H, "attribute_history"), (M, "lead_feature_mart")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *tables, step=step: used.extend(tables) or step(*tables))
     base, root = os.path.join(data_dir, "sf0.001"), run_folder(spark, "test-refresh")
     report = {(r.step, r.output): r.rows for r in pipelines.refresh_marketing(spark, base, root).collect()}
     new = [t for t in pipelines.RAW_TABLES if report.get(("ingest_webhooks", t))]
@@ -47,3 +53,5 @@ def test_refresh_uses_the_ingested_records(spark, data_dir):
         added = spark.read.parquet(f"{root}/raw/{t}").select("source_id").distinct()
         assert added.join(journey, "source_id", "left_anti").count() == 0
     assert not any(step == "copy_raw" for step, _ in report)
+    assert len(used) == 7 and not any("_payload" in df.columns for df in used)
+    assert "_payload" in spark.read.parquet(f"{root}/curated/email_events").columns
