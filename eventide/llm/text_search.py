@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import id_and_text, map_rows
+from eventide.llm.batches import id_and_text, map_rows, rows_at_once
 from eventide.session import run_folder
 from eventide.sources.tables import table_path
 
@@ -32,8 +32,10 @@ POSTING = np.dtype([("row", "<u2"), ("count", "<u4")])
 INDEX = {"n_documents": pa.int64(), "n_words": pa.int64(), "documents": pa.binary(), "terms": pa.list_(pa.binary()),
          "n_docs": pa.list_(pa.int64()), "postings": pa.binary()}
 INDEX_SCHEMA = "n_documents bigint, n_words bigint, documents binary, terms array<binary>, n_docs array<bigint>, postings binary"
-SHARD_DOCUMENTS = 8192  # under 65,536, the rows that a posting can name
-SHARD_BYTES = 32 << 20
+SHARD_DOCUMENTS = 4096  # under 65,536, the rows that a posting can name
+SHARD_BYTES = 16 << 20
+#: Documents that are held as Python objects besides those of a shard.
+READ_TOGETHER = 256
 #: Queries that go through a shard together.
 QUERY_BLOCK = 2048
 #: Queries of one task, whose best documents it holds.
@@ -42,7 +44,7 @@ BLOCK = {"queries": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "asked"
          "words": pa.list_(pa.binary()), "weights": pa.list_(pa.float64())}
 BLOCK_SCHEMA = "queries array<bigint>, sizes array<bigint>, asked array<int>, words array<binary>, weights array<double>"
 #: Queries that are scored together. Words in more than one of ``FREQUENT`` documents are scored by a matrix product.
-TOGETHER, FREQUENT = 256, 24
+TOGETHER, FREQUENT = 64, 24
 #: Estimates add up at most 65,536 single-precision products that aren't negative, and are off by less than this share.
 MARGIN = 1 / 128
 TOP = 10
@@ -87,8 +89,9 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
 
     def run(batches):
         ids, texts, size = [], [], 0
-        for batch in batches:
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        parts = (batch.slice(at, READ_TOGETHER) for batch in batches for at in range(0, batch.num_rows, READ_TOGETHER))
+        for part in parts:
+            for doc, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 ids.append(doc)
                 texts.append(text)
                 size += len(text or b"")
@@ -131,7 +134,7 @@ class Shard:
         postings = np.frombuffer(row["postings"].as_py(), POSTING)
         self.ids, self.terms = documents["doc"], row["terms"].values
         self.firsts = np.flatnonzero(np.diff(self.ids, prepend=self.ids[0] - 1))  # of rows with equal ids
-        count, self.rows = postings["count"], postings["row"].astype(np.int64)
+        count, self.rows = postings["count"], postings["row"].copy()
         self.score = (K1 + 1) * count / (count + K1 * (1 - B + B * documents["length"][self.rows] / mean_length))
         # One more term, without postings, stands for the words that the shard lacks.
         self.sizes = np.append(row["n_docs"].values.to_numpy(), 0)
@@ -143,7 +146,7 @@ class Shard:
         taken = spans(self.starts[frequent], self.sizes[frequent])
         self.table[np.repeat(np.arange(len(frequent)), self.sizes[frequent]), self.rows[taken]] = self.score[taken]
         by_row = np.argsort(postings["row"], kind="stable")
-        self.said, self.said_score = np.repeat(np.arange(len(self.sizes)), self.sizes)[by_row], self.score[by_row]
+        self.said, self.said_score = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)[by_row], self.score[by_row]
         self.n_said = np.bincount(self.rows, minlength=len(self.ids))
         self.said_at = np.cumsum(self.n_said) - self.n_said
         self.weight = np.zeros(len(self.sizes))
@@ -228,6 +231,7 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
                 if row["shard"] != number:  # a shard's rows follow each other, one for each block
+                    shard = None  # before the next takes up memory
                     number, shard = row["shard"], Shard(row, mean_length)
                 shard.search(row, best, k)
         found = [(q, doc, -score) for q, held in best.items() for score, doc in held]
@@ -244,6 +248,9 @@ def search(index: DataFrame, queries: DataFrame, mean_length: float, k: int = TO
     blocks = blocks.coalesce(1 + n_queries // TASK_QUERIES)  # a shard is made ready once in each task
     shards = index.select(F.monotonically_increasing_id().alias("shard"), "documents", "terms", "n_docs", "postings")
     best = shards.crossJoin(blocks).mapInArrow(answer, "query bigint, doc_id bigint, score double")
+    with rows_at_once(index.sparkSession, 1):  # each has a whole shard
+        best.write.parquet(f"{folder}/found")
+    best = index.sparkSession.read.parquet(f"{folder}/found")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     best = best.groupBy("query", "doc_id").agg(F.max("score").alias("score"))
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "doc_id", "score")

@@ -6,10 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventide.llm import chat, mixing, near_duplicates, secret_ledger, text_search
+from eventide.llm import batches, chat, mixing, near_duplicates, secret_ledger, text_search
 from eventide.session import run_folder
 
 from .conftest import PROSE, ROWS, SCHEMA
@@ -73,6 +74,20 @@ def test_search_is_exact(spark, odd_docs, no_docs, monkeypatch):
     assert text_search.build_index(no_docs, run_folder(spark, "test-search")).count() == 0
 
 
+def test_search_hands_over_one_shard_at_once(spark, odd_docs, monkeypatch):
+    setting, written = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    usual, parquet = spark.conf.get(setting), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (
+        written.update({path.rpartition("/")[2]: spark.conf.get(setting)}), parquet(self, path, *a, **b))[1])
+    index = text_search.build_index(odd_docs, run_folder(spark, "test-search"))
+    queries = spark.createDataFrame([(1, b"fox", 1.0)], "query bigint, term binary, weight double")
+    assert text_search.search(index, queries, 20.0).count() == 3
+    assert written["found"] == "1" and written["index"] == spark.conf.get(setting) == usual
+    with batches.rows_at_once(spark, 1):
+        sizes = spark.range(5).mapInArrow(lambda parts: (p.slice(0, 1) for p in parts), "id bigint")
+        assert sizes.count() == 5
+
+
 def test_repeated_rows_take_one_place(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_search, "SHARD_DOCUMENTS", 16)
     rows = [(100 + i, f"same words and {'more ' * i}", "a") for i in range(12)]
