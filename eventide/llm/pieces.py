@@ -13,7 +13,6 @@ the least.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import itertools
 import math
@@ -24,14 +23,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import id_and_text, map_rows
+from eventide.llm.batches import id_and_text, kept_between_tasks, map_rows
 from eventide.sources.tables import table_path
 
 SPACE = "▁"  # stands for a space within pieces
 WORD = re.compile(" +[^ ]*")
 N_BEST = 3
-#: Words that a Python process remembers, about 200 bytes each.
-CACHED_WORDS = 600_000
+#: Words that a Python process remembers, about 400 bytes each.
+CACHED_WORDS = 300_000
 #: Longer words are searched one by one.
 LONG_WORD = 32
 
@@ -235,10 +234,9 @@ class PieceLattice:
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=1)
 def shared_lattice(model: bytes) -> PieceLattice:
-    """One lattice, with the words it knows, for all tasks of a Python process."""
-    return PieceLattice(model)
+    """One lattice, with the words it knows, for tasks that follow each other in a Python process."""
+    return kept_between_tasks(model, lambda: PieceLattice(model))
 
 
 COLUMNS = {"doc_id": "bigint", "n_tokens": "bigint", "ids": "array<int>", "score": "double",

@@ -3,12 +3,13 @@
 import math
 import os
 import re
+import weakref
 import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from eventide.llm import grading, licenses, line_rules, pieces, token_files
+from eventide.llm import batches, grading, licenses, line_rules, pieces, token_files
 from eventide.session import run_folder
 
 from .conftest import ROWS
@@ -98,6 +99,16 @@ def test_words_searched_together_have_their_best_cuts():
     assert {" a", "   unhappiness", " Привет"} < set(plain) and lattice.best_cuts_of_many(plain) == [lattice.best_cut(w) for w in plain]
 
 
+def test_known_words_go_when_other_work_begins():
+    model, seen = pieces.read_model(), []
+    encode = lambda: seen.append(weakref.ref(pieces.shared_lattice(model)))
+    batches.begin(encode)
+    batches.begin(encode)
+    assert seen[0]() is seen[1]() is not None
+    batches.begin(lambda: None)
+    assert seen[0]() is None
+
+
 def test_pieces_are_best_and_come_back(spark, odd_docs, no_docs):
     lattice = pieces.PieceLattice(pieces.read_model())
 
