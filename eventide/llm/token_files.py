@@ -12,7 +12,9 @@ manifest count, so a repeated task leaves nothing half-written in the result.
 
 from __future__ import annotations
 
+import itertools
 import os
+import string
 import zlib
 from functools import lru_cache
 
@@ -23,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import id_and_text, map_rows
+from eventide.llm.batches import cuts_between, id_and_text, join_words, map_rows, slices, split_words
 from eventide.session import run_folder
 from eventide.sources.tables import table_path
 
@@ -35,6 +37,8 @@ CACHED_WORDS = 1_000_000
 WORDS_TOGETHER = 64
 #: ASCII marks that may follow a word's letters; an apostrophe can begin a contraction, so it isn't among them.
 MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+WHITE_SPACE = b" \t\n\r\x0b\f"
+WORD_CUTS = cuts_between((bytes(set(range(256)).difference(WHITE_SPACE)), WHITE_SPACE), (string.ascii_letters.encode(), MARKS))
 
 DOCUMENT_PLACES = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -44,8 +48,9 @@ class WordEncoder:
 
     The tokenizer must drop white space, never join what white space parts, and
     part letters from the ASCII marks behind them; the ids then equal those of
-    encoding the whole text at once. New words without their marks are encoded
-    many at a time, and told apart by the tokens that end a word.
+    encoding the whole text at once. Words end at white space and at such marks,
+    and each distinct one is looked up once for many texts. New words without their
+    marks are encoded many at a time, and told apart by the tokens that end a word.
     """
 
     def __init__(self, definition: str):
@@ -59,6 +64,10 @@ class WordEncoder:
         self.largest = max(vocabulary.values())
         self.ends_word = np.zeros(self.largest + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.cuts = WORD_CUTS.copy()
+        for token in self.tokenizer.get_added_tokens_decoder().values():  # these stay whole, with the marks in them
+            for before, after in itertools.pairwise(token.content.encode()):
+                self.cuts[before << 8 | after] = False
         upper, lower = self.ids([b"A", b"a"])
         self.ignores_case = upper.tobytes() == lower.tobytes()
 
@@ -71,17 +80,18 @@ class WordEncoder:
         letters, single, marked = set(), set(), []
         for word in new:
             core = word.rstrip(MARKS)
-            if not core.decode("utf-8", "replace").isalpha():
+            if not (core.isalpha() or core.decode("utf-8", "replace").isalpha()):
                 single.add(word)
                 continue
             marks = word[len(core) :]
             if self.ignores_case and core.isascii():
                 core = core.lower()
-            marked.append((word, core, marks))
+            if core != word:
+                marked.append((word, core, marks))
+                if marks not in self.known:
+                    single.add(marks)
             if core not in self.known:
                 letters.add(core)
-            if marks not in self.known:
-                single.add(marks)
         ordered = list(letters)
         groups = [ordered[at : at + WORDS_TOGETHER] for at in range(0, len(ordered), WORDS_TOGETHER)]
         for group, ids in zip(groups, self.ids([b" ".join(g) for g in groups]), strict=True):
@@ -99,11 +109,14 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null texts have none."""
-        split = [(t or b"").split() for t in texts]
+        words, first = split_words([b" " + (t or b"") for t in texts], self.cuts)
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        self.learn({w for words in split for w in words if w not in self.known})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        distinct = [w.lstrip() for w in words.dictionary.to_pylist()]
+        self.learn(set(distinct).difference(self.known))
+        ids, before = join_words(words, [self.known[w] for w in distinct])
+        ends = before[first].tolist()
+        return [ids[start:end].tobytes() for start, end in itertools.pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
@@ -167,8 +180,8 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         task = TaskContext.get()
         path = f"{folder}/ids/{task.partitionId():06d}-{task.taskAttemptId()}"
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
+            for part in slices(batch):
+                ids, texts = (c.to_pylist() for c in part.columns)
                 if out is None:
                     store, name = fs.FileSystem.from_uri(folder)
                     store.create_dir(f"{name}/ids", recursive=True)

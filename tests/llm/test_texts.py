@@ -140,6 +140,23 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    encoder.known = Counted()
+    text = "The end<|endoftext|>, the cat's (old) hat; end|>."  # made up, with a control token inside
+    found = encoder.encode([text.encode()] * 500)
+    assert {*found} == {np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()}
+    assert encoder.known.lookups < 100
+
+
 def test_token_files_read_back(spark, odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
