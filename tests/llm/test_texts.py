@@ -99,6 +99,14 @@ def test_words_searched_together_have_their_best_cuts():
     assert {" a", "   unhappiness", " Привет"} < set(plain) and lattice.best_cuts_of_many(plain) == [lattice.best_cut(w) for w in plain]
 
 
+def test_words_with_rare_characters_are_searched_together():
+    lattice, one_by_one = pieces.PieceLattice(pieces.read_model()), []
+    text = "the end.\nThen ñandú\t東京 \U0001f600! a\x00b x\x00"
+    best = [lattice.best_cut(w)[1] for w in (" the", " end.\nThen", " ñandú\t東京", " \U0001f600!", " a\x00b", " x\x00")]
+    lattice.best_cut = one_by_one.append
+    assert lattice.encode(text, 1)[0][1].tobytes() == b"".join(best) and not one_by_one
+
+
 def test_known_words_go_when_other_work_begins():
     model, seen = pieces.read_model(), []
     encode = lambda: seen.append(weakref.ref(pieces.shared_lattice(model)))
